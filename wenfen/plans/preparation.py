@@ -114,7 +114,7 @@ INGEST_TRAIN_SQL = (
     r"""
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, label ASC NULLS LAST,
-                                text ASC NULLS LAST) AS rn
+                                text ASC NULLS LAST, published_at ASC NULLS LAST, feed ASC NULLS LAST) AS rn
   FROM news_train
 )
 SELECT id, text, label,
@@ -130,7 +130,8 @@ WHERE rn = 1 AND label BETWEEN 1 AND 10 AND text IS NOT NULL
 INGEST_TEST_SQL = (
     r"""
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, text ASC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, text ASC NULLS LAST,
+                                published_at ASC NULLS LAST, feed ASC NULLS LAST) AS rn
   FROM news_test
 )
 SELECT id, coalesce(text, '') AS text,

@@ -39,9 +39,12 @@ def corpus_profile_by_feed(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.char_length("text")).cast("int").alias("max_chars"),
         F.avg(F.char_length("text")).alias("mean_chars"),
     )
+    # null feeds form their own group, so the per-feed parts join null-safely
+    d = distinct_rows.withColumnRenamed("feed_key", "d_key")
+    s = stats.withColumnRenamed("feed_key", "s_key")
     return (
-        whole.join(distinct_rows, "feed_key", "left")
-        .join(stats, "feed_key", "left")
+        whole.join(d, whole.feed_key.eqNullSafe(d.d_key), "left")
+        .join(s, whole.feed_key.eqNullSafe(s.s_key), "left")
         .select(
             F.col("feed_key").alias("feed"),
             F.col("rows").cast("bigint").alias("rows"),
@@ -205,7 +208,8 @@ def oov_rate_by_feed(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("feed")
         .agg(F.sum("n").alias("tokens"), F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).alias("unknown"))
     )
-    return per_feed_docs.join(stats, "feed", "left").select(
+    st = stats.withColumnRenamed("feed", "s_feed")
+    return per_feed_docs.join(st, per_feed_docs.feed.eqNullSafe(st.s_feed), "left").select(
         "feed",
         F.col("docs").cast("bigint"),
         F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),

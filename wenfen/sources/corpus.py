@@ -31,7 +31,8 @@ def clean_train(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     clean: id, text, label, feed, published_at, fetched_at; quarantine: id, reason.
     """
-    chosen = latest_version(raw.select(*TRAIN_COLUMNS), ["label", "text"])
+    # published_at and feed only make the choice deterministic between otherwise equal versions
+    chosen = latest_version(raw.select(*TRAIN_COLUMNS), ["label", "text", "published_at", "feed"])
     bad_label = F.col("label").isNull() | ~F.col("label").between(1, 10)
     reason = F.when(bad_label, F.lit("bad_label")).when(is_blank("text"), F.lit("empty_text"))
     tagged = chosen.withColumn("reason", reason)
@@ -44,7 +45,7 @@ def clean_train(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def clean_test(raw: DataFrame) -> DataFrame:
     """One scoring row per distinct id; nothing is rejected, null text becomes empty."""
-    chosen = latest_version(raw.select(*TEST_COLUMNS), ["text"])
+    chosen = latest_version(raw.select(*TEST_COLUMNS), ["text", "published_at", "feed"])
     return chosen.select(
         "id",
         F.coalesce(F.col("text"), F.lit("")).alias("text"),
