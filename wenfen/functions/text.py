@@ -19,14 +19,17 @@ TOKEN_PATTERN = regex.compile(r"[\p{L}\p{N}]+")
 # Maximal runs of Han-script characters inside a token.
 HAN_RUN_PATTERN = regex.compile(r"\p{Script=Han}+")
 HAN_CHAR_PATTERN = regex.compile(r"\p{Script=Han}")
-# Unicode White_Space plus the byte-order mark, which feeds also use as padding.
-WHITESPACE_CHARS = "".join(
+# Unicode White_Space characters (the property, as code points).
+UNICODE_WHITE_SPACE = "".join(
     chr(c)
     for c in [
         *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-        0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF,
+        0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
     ]
 )
+# White space plus the byte-order mark, which feeds also use as padding.
+WHITESPACE_CHARS = UNICODE_WHITE_SPACE + "\ufeff"
+_NO_WHITE_SPACE = str.maketrans("", "", UNICODE_WHITE_SPACE)
 
 
 def normalize(text: str | None) -> str:
@@ -111,6 +114,5 @@ def han_count(token: str) -> int:
 
 
 def shingle_text(text: str | None) -> str:
-    """Text used for shingling: NFKC, lower-cased, all white space removed."""
-    s = normalize(text)
-    return "".join(ch for ch in s if ch not in WHITESPACE_CHARS and not ch.isspace())
+    """Text used for shingling: NFKC, lower-cased, every Unicode White_Space character removed."""
+    return normalize(text).translate(_NO_WHITE_SPACE)

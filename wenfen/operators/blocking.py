@@ -1,29 +1,24 @@
-"""Bounded all-pairs work inside groups, and connected components.
+"""Bounded candidate-pair work inside groups, and connected components.
 
-Candidate groups (an LSH bucket, a vector cell) can be hot. `group_blocks`
-splits every group into hash blocks of at most about `block_rows` members
-and pairs blocks with `cogroup`, so one task only ever holds two blocks.
-The caller's NumPy function sees (left block, right block) and returns only
+Candidate groups (an LSH bucket, a vector cell) can be hot, and most are
+singletons. `block_pairs` drops singleton groups, splits every group into
+hash blocks of at most about `block_rows` members, and packs many groups
+into hash shards sized from the data, so one Python call handles about
+`block_rows` rows whatever the group sizes are. A row of block b meets
+every block of its own group through one shuffle keyed by (shard, lower
+block, higher block); one task therefore only ever holds two blocks. The
+caller's NumPy function receives the candidate positions and returns only
 the pairs it keeps, so candidate pairs are never materialised as rows.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _with_blocks(df: DataFrame, group: str, item: str, block_rows: int) -> DataFrame:
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_rows))).cast("long")
-    return (
-        df.join(sizes, group)
-        .withColumn("_nb", nb)
-        .withColumn("_blk", F.pmod(F.xxhash64(F.col(item)), F.col("_nb")))
-    )
-
-
 def block_pairs(
     df: DataFrame,
     group: str,
@@ -32,34 +27,47 @@ def block_pairs(
     fn,
     schema,
 ) -> DataFrame:
-    """Apply `fn(left_pdf, right_pdf, same_block)` to every unordered pair of blocks of each group.
+    """Apply `fn(left_pdf, right_pdf, li, ri)` to the candidate pairs of every group.
 
-    Rows of block i meet rows of block j >= i; `same_block` tells `fn`
-    to keep only pairs with left item < right item inside one block.
+    `li`/`ri` are row positions into the two frames: each pair shares a
+    group, and within one block only pairs with left item < right item are
+    offered, so every unordered pair of distinct items is offered once.
     """
-    b = _with_blocks(df, group, item, block_rows)
-    left = b.select(
-        "*", F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_other")
-    ).withColumn("_key", F.concat_ws(":", F.col(group).cast("string"), "_blk", "_other"))
-    right = b.select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blk"))).alias("_other")
-    ).withColumn("_key", F.concat_ws(":", F.col(group).cast("string"), "_other", "_blk"))
-    cols = [c for c in df.columns]
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size")).filter(F.col("_size") >= 2)
+    total = sizes.agg(F.sum("_size")).first()[0] or 0
+    shards = max(1, -(-int(total) // block_rows))
+    nb = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_rows))).cast("long")
+    blocked = (
+        df.join(sizes, group)
+        .withColumn("_nb", nb)
+        .withColumn("_blk", F.pmod(F.xxhash64(F.col(item)), F.col("_nb")))
+        .withColumn("_shard", F.pmod(F.xxhash64(F.col(group)), F.lit(shards)))
+    )
+    cols = list(df.columns)
+    keyed = blocked.select(
+        *cols, "_blk", "_shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1)).alias("_other")
+    ).select(*cols, "_blk", "_shard", F.least("_blk", "_other").alias("_i"), F.greatest("_blk", "_other").alias("_j"))
 
     empty = {f.name: [] for f in schema.fields}
 
-    def run(lpdf, rpdf):
-        if lpdf.empty or rpdf.empty:
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        i, j = int(pdf["_i"].iloc[0]), int(pdf["_j"].iloc[0])
+        left = pdf[pdf["_blk"] == i].reset_index(drop=True)
+        right = left if i == j else pdf[pdf["_blk"] == j].reset_index(drop=True)
+        m = pd.merge(
+            pd.DataFrame({group: left[group], "li": np.arange(len(left))}),
+            pd.DataFrame({group: right[group], "ri": np.arange(len(right))}),
+            on=group,
+        )
+        li, ri = m["li"].to_numpy(), m["ri"].to_numpy()
+        if i == j:
+            keep = left[item].to_numpy()[li] < right[item].to_numpy()[ri]
+            li, ri = li[keep], ri[keep]
+        if len(li) == 0:
             return pd.DataFrame(empty)
-        rpdf = rpdf.rename(columns=lambda c: c[2:] if c.startswith("r_") else c)
-        same = int(lpdf["_blk"].iloc[0]) == int(rpdf["_blk"].iloc[0])
-        return fn(lpdf[cols], rpdf[cols], same)
+        return fn(left[cols], right[cols], li, ri)
 
-    # the right side is renamed so the two sides of the self-cogroup stay distinct
-    renamed = [F.col(c).alias(f"r_{c}") for c in [*cols, "_blk"]]
-    return left.select("_key", *cols, "_blk").groupBy("_key").cogroup(
-        right.select("_key", *renamed).groupBy("_key")
-    ).applyInPandas(run, schema)
+    return keyed.groupBy("_shard", "_i", "_j").applyInPandas(run, schema)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
