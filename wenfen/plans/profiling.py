@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import feed_key, held_out, hours_between, is_blank, md5_prefix_hex, utc_day
 from ..operators import vocabulary as V
-from ..operators.ranking import rank_within_groups
+from ..operators.ranking import rank_within_groups, top_k_salted
 from ..session import run_folder
 from ..sources import wordlists
 from .context import Corpus
@@ -245,13 +245,9 @@ def top_terms_by_class(spark: SparkSession, folder: str, k: int = 20) -> DataFra
     scored = tf.join(df_, "token").select(
         "label", "token", (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("score")
     )
-    # per label the candidate set is the label's distinct tokens (vocabulary-sized, not corpus-sized)
-    w = Window.partitionBy("label").orderBy(F.col("score").desc(), F.col("token").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= k)
-        .select("label", "rank", "token", "score")
-    )
+    # a topic can hold a large share of the corpus: rank in salted parts, then over the survivors
+    ranked = top_k_salted(scored, ["label"], [F.col("score").desc(), F.col("token").asc()], k, item="token")
+    return ranked.select("label", "rank", "token", "score")
 
 
 def unknown_han_chars(spark: SparkSession, folder: str, top: int = 500) -> DataFrame:
