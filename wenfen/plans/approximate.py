@@ -92,7 +92,7 @@ def _cell_knn(k: int):
     return search
 
 
-def ivf_cosine_knn(vectors: DataFrame, k: int, probes: int = 3, block_rows: int = 4_000, seed: int = 17) -> DataFrame:
+def ivf_cosine_knn(vectors: DataFrame, k: int, probes: int = 6, block_rows: int = 4_000, seed: int = 17) -> DataFrame:
     """Approximate (qid, rid, cosine, rank): k most similar other keys by cosine.
 
     `vectors` is (key, vector); zero vectors take no part. Cosines are exact
