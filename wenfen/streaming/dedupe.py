@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import MICROS_PER_HOUR, is_blank
+from ..operators.ranking import previous_in_group
 from ..plans.context import Corpus
 from .jobs import StreamPaths, drain, read_stream
 from .log import BatchLog
@@ -50,9 +51,9 @@ def resolve_batch(rows: DataFrame, seen_ids: DataFrame, recent_texts: DataFrame)
     emitted_parts = []
     while cand.take(1):
         by_id = Window.partitionBy("id").orderBy(*_order())
-        by_text = Window.partitionBy("text_key").orderBy(*_order())
-        ranked = cand.withColumn("first_of_id", F.row_number().over(by_id) == 1).withColumn(
-            "prev_t", F.lag("t").over(by_text)
+        # blank texts (null key) and syndicated stories form hot groups: take the lag range-partitioned
+        ranked = previous_in_group(
+            cand.withColumn("first_of_id", F.row_number().over(by_id) == 1), "text_key", ["t", "id", "text"], "t", "prev_t"
         )
         text_free = F.col("text_key").isNull() | F.col("prev_t").isNull() | (F.col("prev_t") < F.col("t") - WINDOW_MICROS)
         ready = ranked.filter(F.col("first_of_id") & text_free).select("id", "text", "text_key", "t", "fetched_at").checkpoint()
