@@ -35,11 +35,11 @@ def shared_root(spark: SparkSession) -> str:
     runs it is usually unset, and then a fresh local folder is registered.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="wenfen-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wenfen-"))
+        current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
