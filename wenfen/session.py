@@ -55,24 +55,31 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per SparkContext).
 
     Executors unpickle the Arrow UDFs defined here, so they need the package
-    on their path; it is zipped once and added with `addPyFile`.
+    on their path. It is zipped in memory, written below the shared root
+    through the Hadoop FileSystem API (local or cluster storage alike), and
+    added with `addPyFile`.
     """
     sc = spark.sparkContext
     if getattr(sc, "_wenfen_shipped", False):
         return
+    import io
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    root = shared_root(spark)
-    local_root = root.replace("file:", "") if (root.startswith("/") or root.startswith("file:")) else tempfile.mkdtemp()
-    out_dir = os.path.join(local_root, "wenfen", "package", uuid.uuid4().hex)
-    os.makedirs(out_dir, exist_ok=True)
-    target = os.path.join(out_dir, "wenfen.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{shared_root(spark)}/wenfen/package/{uuid.uuid4().hex}/wenfen.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     sc._wenfen_shipped = True
