@@ -129,6 +129,38 @@ def low_confidence_queue(spark: SparkSession, folder: str, size: int = 100) -> D
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "margin", "feed")
 
 
+def confidence_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Reliability of the saved TextCNN's top-class probability against gold labels.
+
+    Rows: test articles that carry a current annotator label. Confidence is
+    the largest softmax probability; bins split [0, 1] into `bins` equal
+    parts, the last one closed. One row per non-empty bin: bin, n,
+    confidence (mean), accuracy (share whose top class equals the gold
+    label), gap = |accuracy - confidence|, and ece, the n-weighted mean gap
+    over all bins (the same on every row). A well-calibrated model has
+    accuracy close to confidence in every bin.
+    """
+    s = Serving(spark, folder)
+    scored = s.scored(s.corpus.test.select("id", "text"))
+    probs = scored.select(
+        "id",
+        S.top_class("textcnn_logits").alias("pred"),
+        F.array_max(S.softmax_column("textcnn_logits")).alias("conf"),
+    )
+    gold = current_labels(s.corpus).select("id", F.col("label").alias("gold"))
+    rows = probs.join(gold, "id")
+    bin_of = F.least(F.floor(F.col("conf") * bins), F.lit(bins - 1)).cast("int")
+    per_bin = rows.groupBy(bin_of.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("conf").alias("confidence"),
+        F.avg((F.col("pred") == F.col("gold")).cast("double")).alias("accuracy"),
+    )
+    per_bin = per_bin.withColumn("gap", F.abs(F.col("accuracy") - F.col("confidence")))
+    everything = Window.partitionBy()  # at most `bins` rows
+    ece = F.sum(F.col("n") * F.col("gap")).over(everything) / F.sum("n").over(everything)
+    return per_bin.select("bin", "n", "confidence", "accuracy", "gap", ece.alias("ece"))
+
+
 def model_loss(spark: SparkSession, folder: str) -> DataFrame:
     s = Serving(spark, folder)
     scored = s.scored(s.corpus.train.select("id", "text", "label"), ("textcnn", "lstm"))
