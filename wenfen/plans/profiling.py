@@ -310,9 +310,19 @@ def month_of(ts) -> F.Column:
 
 
 def export_corpus(clean: DataFrame, target: str) -> None:
+    """Write the corpus partitioned by (feed, month), replacing only the partitions it writes.
+
+    Rows are range-partitioned on (feed, month, id) first, so each task
+    holds a contiguous key range and writes into one or two partition
+    folders; a large feed spreads over many tasks instead of every task
+    writing a small file into every folder.
+    """
+    spark = clean.sparkSession
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     out = clean.select("id", "text", "label", "feed", month_of("published_at").alias("month"), "fetched_at")
     (
-        out.write.mode("overwrite")
+        out.repartitionByRange(n_parts, "feed", "month", "id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "month")
         .parquet(target)
