@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 
 def block_pairs(
     df: DataFrame,
@@ -70,29 +72,39 @@ def block_pairs(
     return keyed.groupBy("_shard", "_i", "_j").applyInPandas(run, schema)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) with component = the smallest node id reachable, from (src, dst) edges.
 
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; rounds stop when no label changes.
-    Each round's labels are checkpointed so lineage stays one round deep.
+    Contraction: each round every node moves onto whichever of itself and its
+    neighbours a fresh random order puts first, and the edges are rewritten
+    between the nodes moved to. That leaves a fraction of the nodes, so the
+    number of rounds follows the logarithm of their count, chains included.
+    Rounds end when no edge is left. Self-links and links with a null end are
+    ignored. Each round is a written table, so lineage stays one round deep.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = und.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("component").alias("offer")
-        )
-        new = (
-            labels.join(offers.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"))
-            .checkpoint()
+    both = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    live = stored(edges.filter(F.col("src") != F.col("dst")).select(F.inline(both)).distinct(), "components")
+    labels = live.select(F.col("src").alias("node"), F.col("src").alias("at")).distinct()
+    turn = 0
+    while not live.isEmpty():
+        turn += 1
+
+        def rank(c: str, turn: int = turn):
+            return F.struct(F.xxhash64(F.lit(turn), F.col(c)).alias("rank"), F.col(c).alias("to"))
+
+        nearest = live.groupBy("src").agg(F.min(rank("dst")).alias("near"))
+        moves = stored(nearest.select("src", F.least("near", rank("src"))["to"].alias("to")), "components")
+        moved = labels.join(moves.withColumnRenamed("src", "at"), "at", "left")
+        labels = stored(moved.select("node", F.coalesce("to", "at").alias("at")), "components")
+        rewritten = (
+            live.join(moves, "src")
+            .select(F.col("to").alias("src"), "dst")
+            .distinct()
+            .join(moves.select(F.col("src").alias("dst"), F.col("to").alias("end")), "dst")
+            .select("src", F.col("end").alias("dst"))
+            .filter(F.col("src") != F.col("dst"))
+            .distinct()
         )
-        changed = new.join(labels.withColumnRenamed("component", "old"), "node").filter(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+        live = stored(rewritten, "components")
+    smallest = labels.groupBy("at").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "at").select("node", "component")

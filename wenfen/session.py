@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "wenfen") -> SparkSession:
@@ -28,29 +29,50 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "wen
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private temp folder only when unset.
+    """The folder that the driver and all executors share: the session's checkpoint folder.
 
-    Jobs that cut lineage or publish tables write below this folder. On a
-    cluster `spark.checkpoint.dir` names shared storage; in tests and local
-    runs it is usually unset, and then a fresh local folder is registered.
+    A cluster names it in `spark.checkpoint.dir`; without that setting there is
+    no folder every executor can read, so the call fails. A local session has
+    one machine only and gets a fresh temporary folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wenfen-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """(Hadoop file system of a path, the path as a Hadoop Path)."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared root."""
     path = f"{shared_root(spark)}/wenfen/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    fs, where = file_system(spark, path)
+    if not fs.mkdirs(where):
+        raise OSError(f"cannot create {path}")
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """The same rows as a written table under the shared root.
+
+    Cuts lineage like a checkpoint, survives lost executors, and gives later
+    joins the true size; a checkpoint keeps the plan's estimate, which grows
+    with every joined round of an iteration.
+    """
+    path = f"{run_folder(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per SparkContext).
 
