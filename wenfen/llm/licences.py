@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A text without any of these holds no licence sentence.
-KEYWORDS = ("licens", "licenc", "spdx", "permission is hereby granted", "permission to use", "redistribution", "public domain")
+KEYWORDS = r"(?i)licen[sc]|spdx|permission (?:is hereby|to use)|redistribution|public domain"
 
 #: Licence sentences: name, and a pattern over lower-case words with single spaces and no punctuation but . - +
 SENTENCES = (
@@ -86,11 +86,6 @@ def find_licences(docs: DataFrame) -> DataFrame:
     order. Null and empty texts have no row; rows that repeat an id are read one
     by one. Other columns are not read.
     """
-    lower = F.lower("text")
-    held = F.lit(False)
-    for k in KEYWORDS:
-        held |= F.contains(lower, F.lit(k))
-
     def name(sentence: Column) -> Column:
         words = F.regexp_replace(F.regexp_replace(sentence, r"[^\p{L}\p{N}.+-]+", " "), r"\.(?= |$)", "")
         named = F
@@ -106,11 +101,11 @@ def find_licences(docs: DataFrame) -> DataFrame:
         )
 
     # a sentence ends at a mark before white space, or at an empty line
-    sentences = F.filter(F.transform(F.split(lower, r"(?<=[.;:!?])\s+|\n\s*\n"), name), lambda x: x.isNotNull())
+    sentences = F.filter(F.transform(F.split(F.lower("text"), r"(?<=[.;:!?])\s+|\n\s*\n"), name), lambda x: x.isNotNull())
     rules = F.array(*(F.struct(F.lit(p).alias("pattern"), F.lit(n).alias("licence")) for n, p in RULES))
     start = F.struct(F.concat(F.array_join("sentences", ","), F.lit(",")).alias("left"), F.array().cast("array<string>").alias("found"))
     return (
-        docs.filter(held)
+        docs.filter(F.col("text").rlike(KEYWORDS))
         .select("doc_id", sentences.alias("sentences"))
         .filter(F.size("sentences") > 0)
         .select("doc_id", F.aggregate(rules, start, read)["found"].alias("licences"), "sentences")
