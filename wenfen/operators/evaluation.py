@@ -55,11 +55,11 @@ def agreement(a: DataFrame, b: DataFrame, run_a: str, run_b: str) -> DataFrame:
     pairs = j.filter(both)
     ma = pairs.groupBy(F.col("la").alias("label")).agg(F.count(F.lit(1)).alias("na"))
     mb = pairs.groupBy(F.col("lb").alias("label")).agg(F.count(F.lit(1)).alias("nb"))
-    pe_num = ma.join(mb, "label").agg(F.sum(F.col("na") * F.col("nb")).alias("pe_num"))
+    pe_num = ma.join(mb, "label").agg(F.sum(F.col("na").cast("double") * F.col("nb")).alias("pe_num"))
     # both sides are single-row aggregates, paired on a constant key
     r = counts.withColumn("_k", F.lit(1)).join(pe_num.withColumn("_k", F.lit(1)), "_k", "left")
     agreement_ = F.try_divide(F.col("agree").cast("double"), F.col("n_both"))
-    pe = F.try_divide(F.coalesce("pe_num", F.lit(0)).cast("double"), F.col("n_both") * F.col("n_both"))
+    pe = F.try_divide(F.coalesce("pe_num", F.lit(0.0)), F.col("n_both").cast("double") * F.col("n_both"))
     return r.select(
         F.lit(run_a).alias("run_a"),
         F.lit(run_b).alias("run_b"),

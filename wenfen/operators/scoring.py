@@ -9,6 +9,7 @@ shuffle or on disk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -116,13 +117,19 @@ def score_column(spark: SparkSession, tokens: str | Column, scorer: Scorer, outp
     return score(tokens)
 
 
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then` of a value that is computed once per row, however often `then` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def softmax_column(scores: str | Column) -> Column:
     """Softmax of an array column with built-in higher-order functions (JVM-side)."""
     s = F.col(scores) if isinstance(scores, str) else scores
-    m = F.array_max(s)
-    e = F.transform(s, lambda v: F.exp(v - m))
-    total = F.aggregate(e, F.lit(0.0), lambda acc, v: acc + v)
-    return F.transform(e, lambda v: v / total)
+
+    def shares(e: Column) -> Column:
+        return _with(F.aggregate(e, F.lit(0.0), lambda acc, v: acc + v), lambda total: F.transform(e, lambda v: v / total))
+
+    return _with(s, lambda a: _with(F.array_max(a), lambda m: _with(F.transform(a, lambda v: F.exp(v - m)), shares)))
 
 
 def top_class(scores: str | Column) -> Column:

@@ -268,7 +268,8 @@ def unknown_han_chars(spark: SparkSession, folder: str, top: int = 500) -> DataF
 def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     c = Corpus(spark, folder)
     docs = c.train.select("feed", c.training_prep.tokens("text", remove_stop=False).alias("tokens"))
-    per = docs.select("feed", F.explode("tokens").alias("token")).groupBy("feed", "token").agg(
+    # a feed without any token keeps one row with a null token
+    per = docs.select("feed", F.explode_outer("tokens").alias("token")).groupBy("feed", "token").agg(
         F.count(F.lit(1)).alias("n")
     )
     dictionary = wordlists.clean_dictionary(c.tables.seg_dict).select(
@@ -277,7 +278,7 @@ def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     han = F.char_length(F.regexp_replace("token", f"[^{HAN}]", ""))
     j = per.join(dictionary, "token", "left").withColumn("han", han * F.col("n"))
     stats = j.groupBy("feed").agg(
-        F.sum("han").alias("han_chars"),
+        F.coalesce(F.sum("han"), F.lit(0)).alias("han_chars"),
         F.sum(F.when(F.col("in_dict"), F.col("han")).otherwise(0)).alias("covered"),
     )
     return stats.select(

@@ -133,16 +133,14 @@ def is_late(published="published_at", fetched="fetched_at"):
 
 
 def late_stream(spark: SparkSession, source: str, paths: StreamPaths) -> tuple[BatchLog, BatchLog]:
-    """Split arrivals: late rows to a side table, the rest to the main table."""
+    """Split arrivals: late rows to a side table, the rest to the main table.
+
+    Repeated rows are logged as they come and collapse on reading, so no row
+    depends on how long the stream remembers earlier ones.
+    """
     side = BatchLog(spark, f"{paths.sink}/late", LATE_SCHEMA)
     main = BatchLog(spark, f"{paths.sink}/main", ONTIME_SCHEMA)
-    rows = (
-        read_stream(spark, source)
-        .withWatermark("fetched_at", "1 hour")
-        # exact repeats share fetched_at, so the dedupe state expires with the watermark
-        .dropDuplicates(["id", "text", "label", "feed", "published_at", "fetched_at"])
-        .withColumn("late", is_late())
-    )
+    rows = read_stream(spark, source).withColumn("late", is_late())
 
     def handle(df: DataFrame, bid: int) -> None:
         df.persist()
@@ -171,15 +169,14 @@ def stream_late_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ feed volume
 
-VOLUME_SCHEMA = "feed string, window_start timestamp, articles bigint"
+VOLUME_SCHEMA = "feed string, window_start timestamp, id bigint"
 
 
 def feed_volume_stream(spark: SparkSession, source: str, paths: StreamPaths) -> BatchLog:
     """Distinct ids per (feed, UTC publication hour), stale rows excluded.
 
-    Rows arrive in fetch order and non-stale rows are at most 72 h (plus
-    2 h of clock skew) older than the newest publication time seen, so a
-    75 h watermark never drops a countable row while bounding the state.
+    Each batch logs its distinct (feed, hour, id) rows; repeats across batches
+    collapse when the log is counted, so files may arrive in any order.
     """
     rows = (
         read_stream(spark, source)
@@ -188,22 +185,16 @@ def feed_volume_stream(spark: SparkSession, source: str, paths: StreamPaths) ->
             feed_key("feed").alias("feed"),
             utc_hour_start("published_at").alias("window_start"),
             "id",
-            "published_at",
         )
-        .withWatermark("published_at", f"{STALE_HOURS + 3} hours")
-        .dropDuplicatesWithinWatermark(["feed", "window_start", "id"])
     )
     log = BatchLog(spark, paths.sink, VOLUME_SCHEMA)
 
-    def handle(df: DataFrame, bid: int) -> None:
-        log.write(df.groupBy("feed", "window_start").agg(F.count(F.lit(1)).alias("articles")), bid)
-
-    drain(rows, paths, handle)
+    drain(rows, paths, lambda df, bid: log.write(df.distinct(), bid))
     return log
 
 
 def volumes(log: BatchLog) -> DataFrame:
-    return log.read().groupBy("feed", "window_start").agg(F.sum("articles").cast("bigint").alias("articles"))
+    return log.read().distinct().groupBy("feed", "window_start").agg(F.count(F.lit(1)).alias("articles"))
 
 
 def stream_feed_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +214,9 @@ def feed_burst_hours(spark: SparkSession, folder: str, min_articles: int = 10, f
     )
     # each hour's count is spread to the 24 following hours, then summed per target hour
     base = prev.groupBy("feed", "window_start").agg((F.sum("prev_articles") / 24.0).alias("base"))
-    j = counts.join(base, ["feed", "window_start"], "left").withColumn("base", F.coalesce("base", F.lit(0.0)))
+    base = base.select(F.col("feed").alias("_feed"), F.col("window_start").alias("_start"), "base")
+    same = F.col("feed").eqNullSafe(F.col("_feed")) & (F.col("window_start") == F.col("_start"))
+    j = counts.join(base, same, "left").withColumn("base", F.coalesce("base", F.lit(0.0)))
     return j.filter((F.col("articles") >= min_articles) & (F.col("articles") > factor * F.col("base"))).select(
         "feed", "window_start", "articles", "base"
     )
@@ -231,7 +224,7 @@ def feed_burst_hours(spark: SparkSession, folder: str, min_articles: int = 10, f
 
 # ------------------------------------------------------------ OOV rate
 
-OOV_SCHEMA = "window_start timestamp, docs bigint, tokens bigint, unknown bigint"
+OOV_SCHEMA = "row string, window_start timestamp, tokens int, unknown int"
 
 
 def oov_stream(spark: SparkSession, source: str, folder: str, paths: StreamPaths) -> BatchLog:
@@ -246,30 +239,25 @@ def oov_stream(spark: SparkSession, source: str, folder: str, paths: StreamPaths
 
     rows = (
         read_stream(spark, source)
-        .withWatermark("fetched_at", "1 hour")
-        .dropDuplicates(["id", "text", "feed", "published_at", "fetched_at"])
+        # repeated rows share this digest and count once when the log is read
+        .withColumn("row", F.md5(F.to_json(F.struct("id", "text", "feed", F.unix_micros("published_at"), F.unix_micros("fetched_at")))))
         .withColumn("tokens", serving.corpus.serving_prep.tokens(F.coalesce("text", F.lit(""))))
         .select(
+            "row",
             utc_hour_start("fetched_at").alias("window_start"),
-            F.size("tokens").alias("n"),
-            unknown_count("tokens").alias("u"),
+            F.size("tokens").alias("tokens"),
+            unknown_count("tokens").alias("unknown"),
         )
     )
     log = BatchLog(spark, paths.sink, OOV_SCHEMA)
 
-    def handle(df: DataFrame, bid: int) -> None:
-        part = df.groupBy("window_start").agg(
-            F.count(F.lit(1)).alias("docs"), F.sum("n").alias("tokens"), F.sum("u").alias("unknown")
-        )
-        log.write(part, bid)
-
-    drain(rows, paths, handle)
+    drain(rows, paths, lambda df, bid: log.write(df, bid))
     return log
 
 
 def hourly_oov(log: BatchLog) -> DataFrame:
-    agg = log.read().groupBy("window_start").agg(
-        F.sum("docs").cast("bigint").alias("docs"),
+    agg = log.read().distinct().groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("docs"),
         F.sum("tokens").cast("bigint").alias("tokens"),
         F.sum("unknown").cast("bigint").alias("unknown"),
     )
