@@ -43,7 +43,7 @@ MATCH = "array<struct<item_id:bigint,similarity:double,start_word:bigint>>"
 
 def window_length(n: int) -> int:
     """The ladder length for an item of n words, with room for a window to start at any of STEP words."""
-    return max(x for x in LADDER if x <= (n if n < STEP * 3 - 1 else n - STEP + 1))
+    return max(x for x in LADDER if x <= (min(n, STEP * 2 - 1) if n < STEP * 3 - 1 else n - STEP + 1))
 
 
 def step_of(length: int) -> int:

@@ -22,12 +22,14 @@ FIT_ROWS = 20_000
 
 #: Byte classes whose shares are statistics: capitals, digits, sentence ends, other marks, symbols, bars, above ASCII.
 CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".?", b",;:'\"()-", b"#*$%&<>@=+~^_", b"|", b"!", bytes(range(128, 256)))
+#: Statistics per text.
+WIDTH = len(CLASSES) + 9
 _CLASS_OF = np.stack([np.isin(np.arange(256), list(c)) for c in CLASSES], axis=1).astype(np.float64)
 
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """One row of statistics per text; null and empty texts give zeros."""
-    out = np.zeros((len(texts), len(CLASSES) + 9))
+    out = np.zeros((len(texts), WIDTH))
     for row, data, ends in words.text_slices(texts):
         hashes, at = words.word_hashes(data, ends)
         grams, grams_at = words.shingle_hashes(hashes, at, 5)
@@ -140,7 +142,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Tre
     )
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", _statistics()("text").alias("x"))
     sample = found.orderBy(F.xxhash64("x"), "quality").limit(rows).collect()
-    x = np.array([r["x"] for r in sample], dtype=np.float64).reshape(len(sample), -1)
+    x = np.array([r["x"] for r in sample], dtype=np.float64).reshape(-1, WIDTH)
     return fit_trees(x, np.array([float(r["quality"] > 0) for r in sample]))
 
 
@@ -154,11 +156,12 @@ def _statistics():
 
 
 def quality_score(model: Trees, text: str | Column) -> Column:
-    """The model's probability that a text is good, as a column."""
+    """The model's probability that a text is good, as a column; 0 for a text without words."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(statistics(texts)))
+        x = statistics(texts)
+        return pa.array(np.where(x.any(axis=1), model.score(x), 0.0))
 
     return score(text)
 

@@ -21,15 +21,15 @@ FIT_ROWS = 20_000
 PURE, COVERED = 0.95, 5
 MOST_RULES, MOST_TERMS, CUTS = 12, 3, 32
 
-#: Shares and counts that rules may test.
+#: Shares and counts that rules may test, over the columns of `text_statistics`.
 FEATURES = {
-    "n_words": F.col("n_words"),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "shout_share": F.col("n_shouts") / F.greatest("n_words", F.lit(1)),
-    "distinct_share": F.col("n_distinct") / F.greatest("n_words", F.lit(1)),
+    "n_words": "n_words",
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "shout_share": "n_shouts / greatest(n_words, 1)",
+    "distinct_share": "n_distinct / greatest(n_words, 1)",
 }
 
 #: (feature, "<=" or ">", threshold) terms that must all hold for a document to be dropped.
@@ -136,7 +136,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> list[
         .limit(rows)
     )
     found = text_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    values = found.select((F.col("quality") <= 0).alias("bad"), *(c.cast("double").alias(n) for n, c in FEATURES.items()))
+    values = found.select((F.col("quality") <= 0).alias("bad"), *(F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()))
     sample = values.orderBy(F.xxhash64(*values.columns)).limit(rows).collect()
     x = np.array([[r[n] for n in FEATURES] for r in sample], dtype=np.float64).reshape(-1, len(FEATURES))
     return learn_rules(x, np.array([r["bad"] for r in sample], dtype=bool), list(FEATURES))
@@ -148,7 +148,8 @@ def verdict(rules: list[Rule]) -> Column:
     for i, rule in reversed(list(enumerate(rules, 1))):
         held = F.lit(True)
         for name, sign, cut in rule:
-            held &= FEATURES[name] <= cut if sign == "<=" else FEATURES[name] > cut
+            value = F.expr(FEATURES[name])
+            held &= value <= cut if sign == "<=" else value > cut
         out = F.when(held, i).otherwise(out)
     return out
 
