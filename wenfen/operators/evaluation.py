@@ -72,6 +72,27 @@ def agreement(a: DataFrame, b: DataFrame, run_a: str, run_b: str) -> DataFrame:
     )
 
 
+def cross_tabulation(a: DataFrame, b: DataFrame) -> DataFrame:
+    """(label_a, label_b, n, agreement, kappa) of two (id, label) frames over the ids in both.
+
+    One row per pair of labels that occurs; agreement and Cohen's kappa are the
+    same on every row, kappa being null if chance alone explains everything.
+    """
+    both = a.select("id", F.col("label").alias("label_a")).join(b.select("id", F.col("label").alias("label_b")), "id")
+    pairs = both.groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("n"))
+    of_b = pairs.groupBy(F.col("label_b").alias("label_a")).agg(F.sum("n").cast("double").alias("in_b"))
+    # summed over pairs, n times b's count of a's label is the product of both counts of every label
+    sums = pairs.join(of_b, "label_a", "left").agg(
+        F.sum("n").cast("double").alias("ids"),
+        F.sum(F.when(F.col("label_a") == F.col("label_b"), F.col("n"))).cast("double").alias("equal"),
+        F.sum(F.col("n") * F.coalesce("in_b", F.lit(0.0))).alias("chance"),
+    )
+    agreement_ = F.coalesce("equal", F.lit(0.0)) / F.col("ids")
+    pe = F.col("chance") / (F.col("ids") * F.col("ids"))
+    rates = sums.select(F.lit(1).alias("_k"), agreement_.alias("agreement"), F.try_divide(agreement_ - pe, 1 - pe).alias("kappa"))
+    return pairs.withColumn("_k", F.lit(1)).join(F.broadcast(rates), "_k").drop("_k")
+
+
 def confusion(pairs: DataFrame) -> DataFrame:
     return (
         pairs.filter(F.col("pred").isNotNull())
