@@ -152,6 +152,10 @@ def test_wavelet_matrix_answers_like_the_sequence(n):
 def test_suffix_array_orders_suffixes():
     text = bytes(random.Random(6).choices(b"abc", k=400)) + b"\xff"
     assert repeats.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
+    for step in (1, 3, 7):
+        wanted = np.arange(len(text)) % step == 0
+        got = [i for i in repeats.suffix_array(text, wanted) if wanted[i]]
+        assert got == sorted(np.flatnonzero(wanted).tolist(), key=lambda i: text[i:])
 
 
 @pytest.mark.parametrize("most", [repeats.SHARD_SEGMENTS, 2])

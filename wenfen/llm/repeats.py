@@ -69,12 +69,14 @@ class Hashes:
         return words.mix((self.sums[hi] - self.sums[lo]) * self.inverse[lo] + (hi - lo).astype(np.uint64)).view(np.int64)
 
 
-def suffix_array(text: bytes, depth: int = LENGTH) -> list[int]:
+def suffix_array(text: bytes, wanted: np.ndarray | None = None, depth: int = LENGTH) -> list[int]:
     """Suffixes of a text in order of their first `depth` bytes, by two-stage sorting.
 
     Only suffixes smaller than their successor are sorted. Each other suffix is
     its first byte before a smaller suffix: one scan in order puts them into the
     front of their byte's bucket. The text must end with its greatest byte.
+    Given a mask of wanted suffixes, only those and the successors that place
+    them are ordered.
     """
     n = len(text)
     data = np.frombuffer(text, dtype=np.uint8)
@@ -83,19 +85,26 @@ def suffix_array(text: bytes, depth: int = LENGTH) -> list[int]:
     if len(change):
         following = np.searchsorted(change, np.arange(change[-1] + 1), side="left")
         rises[: change[-1] + 1] = (data[change + 1] > data[change])[following]
-    counts = np.bincount(data, minlength=256)
+    used = np.ones(n, dtype=bool)
+    if wanted is not None:
+        # a suffix that is not sorted itself needs its successors up to the next sorted one
+        anchored, asked = np.append(np.flatnonzero(rises), n - 1), np.flatnonzero(wanted)
+        last = anchored[np.searchsorted(anchored[:-1], asked)]
+        used = np.cumsum(np.bincount(asked, minlength=n + 1) - np.bincount(last + 1, minlength=n + 1))[:n] > 0
+    counts = np.bincount(data[used], minlength=256)
     ends = np.cumsum(counts)
-    out = [-1] * n
-    direct = sorted(np.flatnonzero(rises).tolist(), key=lambda i: text[i : i + depth])
+    out = [-1] * int(ends[-1])
+    direct = sorted(np.flatnonzero(rises & used).tolist(), key=lambda i: text[i : i + depth])
     at = 0
-    for c, k in enumerate(np.bincount(data[rises], minlength=256).tolist()):
+    for c, k in enumerate(np.bincount(data[rises & used], minlength=256).tolist()):
         out[ends[c] - k : ends[c]] = direct[at : at + k]
         at += k
     front = (ends - counts).tolist()
-    falls = (~rises).tolist()
-    out[front[text[-1]]] = n - 1
-    front[text[-1]] += 1
-    for k in range(n):
+    falls = (used & ~rises).tolist()
+    if used[-1]:
+        out[front[text[-1]]] = n - 1
+        front[text[-1]] += 1
+    for k in range(len(out)):
         i = out[k] - 1
         if i >= 0 and falls[i]:
             c = text[i]
@@ -112,7 +121,7 @@ def repeated_starts(segments: list[bytes]) -> list[np.ndarray]:
     whole = np.zeros(len(text), dtype=bool)
     for at, size in zip(first, sizes, strict=True):
         whole[at : at + max(0, size - LENGTH)] = True
-    order = np.array(suffix_array(text))
+    order = np.array(suffix_array(text, whole), dtype=np.int64)
     order = order[whole[order]].tolist()
     found = np.zeros(len(text), dtype=bool)
     # neighbours with a common prefix of LENGTH bytes
