@@ -11,8 +11,9 @@ their strings cover form a segment.
 - Different segments with one core (the edges of repeated passages) are read in
   full. Groups of them are packed into bounded shards, and a suffix array with
   common prefixes of neighbours tells which starts are repeated. Where a very
-  common passage has more edges than one shard holds, the strings of its starts
-  are counted by hash instead, over all tasks.
+  common passage has more edges than one shard holds, they are counted by hash
+  instead, over all tasks: first pieces of `PIECE` starts, then the single
+  starts of those pieces that agree with others only in part.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ REACH = 256
 CORE = LENGTH - REACH + 1
 #: Different segments of one core that a shard takes, at most; segments per shard on average.
 SHARD_SEGMENTS = 512
+#: Starts that one piece of a very common passage's edge holds, at most.
+PIECE = 16
 RANGES = "array<struct<lo:int,hi:int>>"
 
 
@@ -134,6 +137,54 @@ def repeated_starts(segments: list[bytes]) -> list[np.ndarray]:
     return [np.flatnonzero(found[a : a + s]) for a, s in zip(first, sizes, strict=True)]
 
 
+def pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first start, last start, hash of what all strings of a full piece share, hash of the piece) of one segment.
+
+    Pieces are cut by distance from the anchor, so equal strings lie at the same place of equal pieces.
+    """
+    n, at, h = len(data) - LENGTH + 1, int(anchors(data)[0][0]), Hashes(data)
+    near = at - np.arange((at - n + 1) // PIECE, at // PIECE + 1) * PIECE
+    lo, hi = np.maximum(near - PIECE + 1, 0), np.minimum(near, n - 1)
+    return lo, hi, h(near, near - PIECE + 1 + LENGTH), h(lo, hi + LENGTH)
+
+
+def counted_starts(edges: DataFrame) -> DataFrame:
+    """(core, segment, found) for the repeated starts of different segments (core, segment, bytes), counted by hash."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for core, segment, data in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                lo, hi, inner, piece = pieces(np.frombuffer(data, dtype=np.uint8))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(lo), x)) for x in (core, segment)] + [pa.array(x) for x in (lo, hi, inner, piece)],
+                    names=["core", "segment", "lo", "hi", "inner", "piece"],
+                )
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for core, segment, data, parts in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+                starts = np.concatenate([np.arange(x["lo"], x["hi"] + 1) for x in parts])
+                hashes = Hashes(np.frombuffer(data, dtype=np.uint8))(starts, starts + LENGTH)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(starts), x)) for x in (core, segment)] + [pa.array(starts), pa.array(hashes)],
+                    names=["core", "segment", "start", "string"],
+                )
+
+    parts = stored(edges.mapInArrow(cut, "core long, segment long, lo long, hi long, inner long, piece long"), "repeats")
+    seen = parts.groupBy("inner", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("core", "segment", "lo", "hi")).alias("one"))
+    seen = stored(seen, "repeats")
+    # one of each different piece is read where a piece seen once may share strings with another
+    unsure = seen.groupBy("inner").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).filter("kinds > 1 and least = 1")
+    read = seen.join(unsure, "inner").select("one.*").groupBy("core", "segment").agg(F.collect_list(F.struct("lo", "hi")).alias("parts"))
+    single = edges.join(read, ["core", "segment"]).select("core", "segment", "bytes", "parts")
+    single = stored(single.mapInArrow(strings, "core long, segment long, start long, string long"), "repeats")
+    twice = single.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    starts = single.join(twice, "string").select("core", "segment", F.col("start").alias("lo"), F.col("start").alias("hi"))
+    whole = parts.join(seen.filter("n > 1").select("inner", "piece"), ["inner", "piece"]).select("core", "segment", "lo", "hi")
+    place = F.struct(F.col("lo").cast("int").alias("lo"), F.col("hi").cast("int").alias("hi"))
+    return whole.unionByName(starts).groupBy("core", "segment").agg(F.collect_list(place).alias("found"))
+
+
 def runs(starts: np.ndarray) -> list[dict[str, int]]:
     """Sorted positions as ranges, both ends included."""
     cut = np.flatnonzero(np.diff(starts) > 1)
@@ -212,23 +263,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shards = 1 + few.count() // SHARD_SEGMENTS
     sorted_out = few.groupBy(F.pmod(F.xxhash64("core"), F.lit(shards)).alias("shard")).applyInArrow(compare, f"core long, segment long, found {RANGES}")
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for core, segment, data in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                starts = np.arange(len(data) - LENGTH + 1)
-                hashes = Hashes(np.frombuffer(data, dtype=np.uint8))(starts, starts + LENGTH)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), core)), pa.array(np.full(len(starts), segment)), pa.array(starts.astype(np.int32)), pa.array(hashes)],
-                    names=["core", "segment", "start", "string"],
-                )
-
     many = edges.filter(F.col("kinds") > SHARD_SEGMENTS).select("core", "segment", "bytes")
-    single = many.mapInArrow(strings, "core long, segment long, start int, string long")
-    twice = single.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    counted = single.join(twice, "string").groupBy("core", "segment").agg(
-        F.collect_list(F.struct(F.col("start").alias("lo"), F.col("start").alias("hi"))).alias("found")
-    )
-    partial = stored(sorted_out.unionByName(counted).filter(F.size("found") > 0), "repeats")
+    partial = stored(sorted_out.unionByName(counted_starts(many)).filter(F.size("found") > 0), "repeats")
 
     marked = flagged.select("doc_id", "text_hash", F.explode("marked").alias("m")).select("doc_id", "text_hash", "m.nth", "m.core", "m.segment", "m.whole")
     found = marked.join(partial, ["core", "segment"], "left").filter("whole or found is not null")
