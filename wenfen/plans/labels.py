@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_folder
+from ..sources.current import CurrentTable
 from .context import Corpus
 from .preparation import INGEST_TRAIN_SQL
 
 
+LABEL_SCHEMA = "id bigint, label int, origin string, updated_at timestamp"
+
+
+def verdict_order() -> list:
+    """The latest verdict counts; at one instant a label beats a retraction and the smallest label wins."""
+    return [F.col("updated_at").desc_nulls_last(), F.col("label").isNull(), F.col("label")]
+
+
 def final_verdicts(updates: DataFrame) -> DataFrame:
     """(id, label, updated_at): latest verdict per id; at a tie non-null beats null, then smallest label."""
-    w = Window.partitionBy("id").orderBy(
-        F.col("updated_at").desc(), F.col("label").isNull().asc(), F.col("label").asc()
-    )
+    w = Window.partitionBy("id").orderBy(*verdict_order())
     return (
         updates.select("id", "label", "updated_at")
         .withColumn("_rn", F.row_number().over(w))
@@ -44,13 +51,29 @@ def current_labels(c: Corpus) -> DataFrame:
     return merge_labels(c.train.select("id", "label"), final_verdicts(c.tables.label_updates))
 
 
+def update_labels(table: str, base: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge base labels (id, label) and verdicts into the label table at `table`; returns the current labels.
+
+    The table stays between calls. Verdicts replace labels or, where null,
+    delete them; a base label is inserted where its id has none, and follows a
+    changed base label only as long as no verdict exists. Merging the same rows
+    again changes nothing.
+    """
+    as_base = F.col("updated_at").isNull()
+    newest_base = F.when(as_base, ~F.col("arriving"))
+    latest, *ties = verdict_order()
+    labels = CurrentTable(base.sparkSession, table, LABEL_SCHEMA, [latest, newest_base, *ties])
+    known = labels.read().filter(as_base).select("id", "label")
+    fresh = base.select("id", "label").join(known, ["id", "label"], "left_anti")
+    rows = fresh.select("id", "label", F.lit("base").alias("origin"), F.lit(None).cast("timestamp").alias("updated_at"))
+    labels.merge(rows.unionByName(updates.select("id", "label", F.lit("update").alias("origin"), "updated_at")))
+    return labels.read().filter(F.col("label").isNotNull())
+
+
 def apply_label_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the current-label table; re-applying the same verdicts leaves it unchanged."""
+    """Current label of every article: annotator verdicts merged into the ingested labels."""
     c = Corpus(spark, folder)
-    verdicts = final_verdicts(c.tables.label_updates)
-    path = f"{run_folder(spark, 'labels')}/current"
-    merge_labels(c.train.select("id", "label"), verdicts).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return update_labels(f"{run_folder(spark, 'labels')}/current", c.train, c.tables.label_updates)
 
 
 def annotator_agreement(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,11 @@ from pyspark.sql.types import IntegerType
 from ..functions.columns import feed_key, hours_between, utc_hour_start
 from ..operators import scoring as S
 from ..plans.context import Corpus
-from ..plans.labels import final_verdicts
+from ..plans.labels import verdict_order
 from ..plans.preparation import SQL_WS
 from ..plans.scoring import Serving
 from ..session import run_folder
+from ..sources.current import CurrentTable
 from .log import BatchLog, run_to_end
 
 STALE_HOURS = 72
@@ -70,8 +71,8 @@ def drain(stream: DataFrame, paths: StreamPaths, handle) -> None:
 CLASSIFY_SCHEMA = "id bigint, label int, fetched_at timestamp, text string"
 
 
-def classify_stream(spark: SparkSession, source: str, folder: str, paths: StreamPaths) -> BatchLog:
-    """Label each arriving version of a test article and log it."""
+def classify_stream(spark: SparkSession, source: str, folder: str, paths: StreamPaths) -> CurrentTable:
+    """Label each arriving version of a test article and keep the current one of each id."""
     serving = Serving(spark, folder)
     scorer_col = S.score_column(spark, "tokens", serving.scorer("textcnn"))
     prep = serving.corpus.serving_prep
@@ -81,20 +82,16 @@ def classify_stream(spark: SparkSession, source: str, folder: str, paths: Stream
     labelled = stream.withColumn("tokens", prep.tokens("text")).select(
         "id", S.top_class(scorer_col).alias("label"), "fetched_at", "text"
     )
-    log = BatchLog(spark, paths.sink, CLASSIFY_SCHEMA)
-    drain(labelled, paths, lambda df, bid: log.write(df, bid))
-    return log
-
-
-def current_predictions(log: BatchLog) -> DataFrame:
-    """Upsert semantics: the version with the latest fetched_at wins; ties to the smallest text."""
-    return log.latest(["id"], [F.col("fetched_at").desc(), F.col("text").asc()]).select("id", "label", "fetched_at")
+    # the latest version counts, and of several with one time the smallest text
+    table = CurrentTable(spark, paths.sink, CLASSIFY_SCHEMA, [F.col("fetched_at").desc(), F.col("text")])
+    drain(labelled, paths, lambda df, _: table.merge(df))
+    return table
 
 
 def stream_classify_articles(spark: SparkSession, folder: str) -> DataFrame:
     c = Corpus(spark, folder)
-    log = classify_stream(spark, c.tables.path("news_test"), folder, StreamPaths.fresh(spark, "stream_classify"))
-    return current_predictions(log)
+    table = classify_stream(spark, c.tables.path("news_test"), folder, StreamPaths.fresh(spark, "stream_classify"))
+    return table.read().select("id", "label", "fetched_at")
 
 
 # ------------------------------------------------------------ label upserts
@@ -102,24 +99,17 @@ def stream_classify_articles(spark: SparkSession, folder: str) -> DataFrame:
 VERDICT_SCHEMA = "id bigint, label int, updated_at timestamp"
 
 
-def verdict_stream(spark: SparkSession, source: str, paths: StreamPaths) -> BatchLog:
-    log = BatchLog(spark, paths.sink, VERDICT_SCHEMA)
-
-    def handle(df: DataFrame, bid: int) -> None:
-        log.write(final_verdicts(df), bid)  # pre-aggregate each batch to one verdict per id
-
-    drain(read_stream(spark, source).select("id", "label", "updated_at"), paths, handle)
-    return log
-
-
-def current_verdicts(log: BatchLog) -> DataFrame:
-    return final_verdicts(log.read()).filter(F.col("label").isNotNull())
+def verdict_stream(spark: SparkSession, source: str, paths: StreamPaths) -> CurrentTable:
+    """Merge arriving verdicts into a table of current verdicts; retractions stay in it as null labels."""
+    table = CurrentTable(spark, paths.sink, VERDICT_SCHEMA, verdict_order())
+    drain(read_stream(spark, source).select("id", "label", "updated_at"), paths, lambda df, _: table.merge(df))
+    return table
 
 
 def stream_label_updates_upsert(spark: SparkSession, folder: str) -> DataFrame:
     c = Corpus(spark, folder)
-    log = verdict_stream(spark, c.tables.path("label_updates"), StreamPaths.fresh(spark, "stream_labels"))
-    return current_verdicts(log)
+    table = verdict_stream(spark, c.tables.path("label_updates"), StreamPaths.fresh(spark, "stream_labels"))
+    return table.read().filter(F.col("label").isNotNull())
 
 
 # ------------------------------------------------------------ late arrivals

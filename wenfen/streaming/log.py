@@ -2,16 +2,14 @@
 
 Structured Streaming's `foreachBatch` may re-run a micro-batch after a
 failure. Each batch therefore overwrites its own folder `batch=<id>`, which
-makes re-execution idempotent, and readers fold the log into its current
-state (latest row per key, or sums). No table format is needed, writes are
+makes re-execution idempotent, and readers collapse repeated rows. Writes are
 proportional to the batch, and a restart from the checkpoint neither loses
 nor doubles rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 class BatchLog:
@@ -35,11 +33,6 @@ class BatchLog:
             df = self.spark.read.schema(schema).parquet(self.path)
         return df if with_batch else df.drop("batch")
 
-    def latest(self, key: list[str], order: list) -> DataFrame:
-        """Current state: the first row per key under `order` (keys are near-unique ids)."""
-        w = Window.partitionBy(*key).orderBy(*order)
-        return self.read().withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
 
 def run_to_end(query) -> None:
     """Wait for an AvailableNow query to drain its input, surfacing failures."""
