@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import run_folder, ship_package, stored
+from . import words
 from .wavelet import WaveletMatrix
 
 MAGIC = b"WVLTOKS1"
@@ -38,6 +39,8 @@ NO_ID = -(1 << 63)
 SHARD_TOKENS = 4 << 20
 #: Text bytes of one range of documents, on average.
 RANGE_BYTES = 24 << 20
+#: Text bytes cut into words at once, but for longer texts.
+SLICE_BYTES = 256 << 10
 #: Words whose ids an encoder keeps, at most.
 KEPT_WORDS = 1 << 20
 
@@ -194,8 +197,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
         full = 0
         for batch in batches:
-            for lo in range(0, len(batch), 1024):
-                some = batch.slice(lo, 1024)
+            for lo, _, ends in words.text_slices(batch.column(1), SLICE_BYTES):
+                some = batch.slice(lo, len(ends) - 1)
                 ids += some.column(0).fill_null(NO_ID).to_pylist()
                 held += [np.append(x, np.uint32(end_id)) for x in encoder.encode(some.column(1).to_pylist())]
                 full += sum(map(len, held[-len(some) :]))
