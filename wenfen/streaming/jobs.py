@@ -2,9 +2,9 @@
 
 Each job reads its table as a file stream, does its per-row work (labels,
 tokens, flags) in the streaming plan, and hands every micro-batch to a
-`BatchLog` sink through `foreachBatch`. Checkpoints live under the shared
-checkpoint folder, so a stopped job resumes where it left off, and
-re-executed batches overwrite their own log folder instead of doubling.
+`BatchLog` or a `CurrentTable` through `foreachBatch`. Checkpoints live under
+the shared checkpoint folder, so a stopped job resumes where it left off. A
+re-executed batch overwrites its own log folder, or merges without effect.
 """
 
 from __future__ import annotations
