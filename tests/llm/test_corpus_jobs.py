@@ -214,6 +214,16 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [main_text.main_text(p) for p in (None, "", "<", "<p>", "<!-- a")] == ["", "", "<", "", ""]
 
 
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_main_text_keeps_all_parts_of_the_article(holder):
+    long = "A long item, with marks, that goes on, and on, and ends."
+    listed = f"<h1>Title</h1>{'<p>Short one.</p>' * 3}<ul>{f'<li>{long}</li>' * 10}</ul>"
+    nested = f"<h1>Title</h1><div>{f'<p>{long}</p>' * 4}</div>"
+    for inner, want in ((listed, ["Title", *["Short one."] * 3, *[long] * 10]), (nested, ["Title", *[long] * 4])):
+        page = f"<html><body><nav><a>Menu</a></nav><{holder}>{inner}</{holder}></body></html>"
+        assert main_text.main_text(page).split("\n\n") == want
+
+
 def test_operators_take_empty_tables(spark):
     docs = table(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")

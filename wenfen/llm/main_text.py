@@ -5,13 +5,15 @@ from the root. Per path, text length and punctuation are averaged over its
 blocks: running text scores high on both, menus and labels low. The two ratios
 are smoothed along the page and multiplied, and paths above the page's mean
 point to the element that holds the article. Its blocks are the main text, short
-headings included. Elements whose name, class or id says that they are no
-article text (menus, adverts, comments ...) are left out before scoring.
+headings included. Where the page itself marks its article or main part, all of
+that part is the main text. Elements whose name, class or id says that they are
+no article text (menus, adverts, comments ...) are left out first.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 
 import numpy as np
@@ -42,6 +44,8 @@ ASIDE_WORDS = frozenset(
     "footer header login menu modal nav navbar navigation newsletter notice pager pagination popup promo related reply search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that are a part of a text and never hold an article alone.
+PARTS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
 MARKS = re.compile(r"[.,;:!?…。，；：！？]")
 
 
@@ -94,8 +98,9 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by an empty line; empty if there is none."""
     blocks = text_blocks(page or "")
-    semantic = [b for b in blocks if "article" in b[0]] or [b for b in blocks if "main" in b[0]]
-    blocks = semantic or blocks
+    marked = [b for b in blocks if "article" in b[0]] or [b for b in blocks if "main" in b[0]]
+    if marked:
+        return "\n\n".join(text for _, text in marked)
     if not blocks:
         return ""
     totals: dict[tuple[str, ...], np.ndarray] = {}
@@ -105,15 +110,16 @@ def main_text(page: str | None) -> str:
     padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     score = ((padded[:-2] + 2 * ratios + padded[2:]) / 4).prod(axis=1)
     chosen = [path for (path, _), s in zip(blocks, score, strict=True) if s >= score.mean()]
-    # the deepest element that holds most of the chosen text
-    holder, depth = (), 1
-    while True:
-        inner = [p[:depth] for p in chosen if len(p) > depth and p[: depth - 1] == holder]
-        best = max(set(inner), key=inner.count, default=None)
-        if best is None or inner.count(best) < 0.6 * len(chosen):
-            break
-        holder, depth = best, depth + 1
-    return "\n\n".join(text for path, text in blocks if path[: len(holder)] == holder)
+    # the deepest element around all chosen blocks
+    holder = tuple(os.path.commonprefix([path[:-1] for path in chosen]))
+    while holder and holder[-1] in PARTS:
+        holder = holder[:-1]
+
+    def belongs(path: tuple[str, ...]) -> bool:
+        # the title may stand before the element that holds the text
+        return path[: len(holder)] == holder or path[-1:] == ("h1",) and holder[: len(path) - 1] == path[:-1]
+
+    return "\n\n".join(text for path, text in blocks if belongs(path))
 
 
 def main_text_of(page: str | Column) -> Column:
