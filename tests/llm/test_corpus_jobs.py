@@ -205,6 +205,35 @@ def test_licences_by_sentence_sequence(spark):
     assert got == {i: v for i, v in enumerate(texts.values()) if v}
 
 
+def test_common_licence_notices_are_read_whole(spark):
+    header = """This {0} is free software{1} you can redistribute it and/or modify
+    it under the terms of the GNU {2}General Public License as published by
+    the Free Software Foundation{3} either version {4} of the License, or
+    (at your option) any later version.
+
+    This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.  See the
+    GNU {2}General Public License for more details."""
+    texts = {
+        header.format("program", ":", "", ",", "3"): ["GPL-3.0-or-later"],
+        header.format("program", ";", "", ";", "2"): ["GPL-2.0-or-later"],
+        header.format("library", ";", "Lesser ", ";", "2.1"): ["LGPL-2.1-or-later"],
+        header.format("library", ":", "Lesser ", ",", "3"): ["LGPL-3.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: (Apache-2.0 OR MIT)": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"],
+        "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
+        "SPDX-License-Identifier: Zlib": ["unknown"],
+        "Use it under the MIT License or Apache License 2.0.": ["MIT", "Apache-2.0"],
+        "Under the GNU General Public License or the Apache License, Version 2.0.": ["Apache-2.0"],
+        "This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "Licensed under Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ["CC-BY-NC-SA"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose is granted.": ["ISC"],
+    }
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(table(spark, texts)).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><script>x = "</p><p>no";</script></head><body><header><p>Site name</p></header>
     <nav><ul><li><a href="/a">Menu, one</a></ul></nav><div class="content"><h2>Head</h2><p>First   part, with <b>bold</b> words &amp;

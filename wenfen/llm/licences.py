@@ -1,10 +1,10 @@
 """Recognise licences by their sentences.
 
-A text is cut into sentences, each is normalised and matched to a known licence
-sentence, and the sequence of these sentences is read by ordered rules, the more
-specific first. A rule uses up the sentences it matches, so a text can carry
-several licences. Only column expressions are used; texts without any licence
-keyword are left out before they are cut.
+A text is cut into sentences, the known licence phrases of each are named in
+order, and the sequence of these names is read by ordered rules, the more
+specific first. A rule uses up the names it matches, so a text can carry several
+licences. Only column expressions are used; texts without any known phrase are
+left out before their sentences are read.
 """
 
 from __future__ import annotations
@@ -14,42 +14,61 @@ from pyspark.sql import functions as F
 
 #: A text without any of these holds no licence sentence.
 KEYWORDS = r"(?i)licen[sc]|spdx|permission (?:is hereby|to use)|redistribution|public domain"
+#: Stands between sentences; `.` in a pattern never matches it.
+END = "\u2029"
 
-#: Licence sentences: name, and a pattern over lower-case words with single spaces and no punctuation but . - +
+
+def version(number: str) -> str:
+    """A version right after a licence's name, or later in the sentence but before the word licence."""
+    return rf"(?: |(?>.*?(?=\b(?:version |v ?)\d|licen[sc]))(?:version |v ?)){number}(?:\.\d)?(?!\d)"
+
+
+#: What stands before an id in an SPDX expression, and before "or later" that belongs to a GPL version.
+SPDX = r"spdx-license-identifier " + r"(?:[a-z0-9.+-]{1,40} (?:or|and) )?" * 9
+GPL = r"(?:gpl|general public license)[ -]?(?:either )?(?:version )?v? ?\d(?:\.\d)?[ -]?"
+
+#: Licence phrases: name, a pattern over lower-case words with single spaces and no punctuation but . - +, and
+#: what must stand before it. Each begins at a word's edge; of those that begin at one place, the first counts.
 SENTENCES = (
-    ("spdx", r"spdx-license-identifier"),
-    ("apache2", r"apache license,? version 2|apache-2\.0|apache license 2"),
-    ("agpl3", r"(gnu )?affero general public license"),
-    ("lgpl2", r"(gnu )?(lesser|library) general public license.*version 2|lgpl-?v?2"),
-    ("lgpl3", r"(gnu )?lesser general public license.*version 3|lgpl-?v?3"),
-    ("gpl2", r"(gnu )?general public license.*version 2|\bgpl-?v?2"),
-    ("gpl3", r"(gnu )?general public license.*version 3|\bgpl-?v?3"),
-    ("later", r"(at your option )?any later version"),
-    ("mpl2", r"mozilla public license.*2\.0|mpl-2\.0"),
-    ("epl2", r"eclipse public license.*2\.0|epl-2\.0"),
-    ("ccbyncnd", r"cc.by.nc.nd|attribution.noncommercial.noderiv"),
-    ("ccbyncsa", r"cc.by.nc.sa|attribution.noncommercial.sharealike"),
-    ("ccbync", r"cc.by.nc|attribution.noncommercial"),
-    ("ccbysa", r"cc.by.sa|attribution.sharealike"),
-    ("ccbynd", r"cc.by.nd|attribution.noderiv"),
-    ("ccby", r"cc.by|creative commons attribution"),
-    ("cc0", r"\bcc0\b|cc zero"),
-    ("mit", r"\bmit license|license mit\b|licensed under mit\b"),
-    ("bsd3", r"(3|three).clause bsd|bsd.3.clause|new bsd license"),
-    ("bsd2", r"(2|two).clause bsd|bsd.2.clause|simplified bsd license"),
-    ("isc", r"\bisc license"),
-    ("unlicense", r"\bunlicense\b|released into the public domain"),
-    ("grant", r"permission is hereby granted free of charge to any person"),
-    ("notice", r"above copyright notice and this permission notice shall be included"),
-    ("iscgrant", r"permission to use copy modify and.or distribute this software for any purpose"),
-    ("redistribute", r"redistribution and use in source and binary forms"),
-    ("source", r"redistributions of source code must retain"),
-    ("binary", r"redistributions in binary form must reproduce"),
-    ("endorse", r"neither the name of .* (may|nor) .*"),
-    ("licence", r"\blicen[sc]ed? (under|by)|under the terms of"),
+    ("spdx", r"spdx-license-identifier", ""),
+    ("apache2", r"apache license (?:version |v ?)?2(?:\.0)?|apache-2\.0|apache 2\.0 license", ""),
+    ("agpl3", r"(?:gnu )?affero general public license|agpl[ -]?v?3(?:\.0)?", ""),
+    ("lgpl2", rf"(?:gnu )?(?:lesser|library) general public license{version('2')}|lgpl[ -]?(?:version )?v?2(?:\.\d)?", ""),
+    ("lgpl3", rf"(?:gnu )?lesser general public license{version('3')}|lgpl[ -]?(?:version )?v?3(?:\.\d)?", ""),
+    ("gpl2", rf"(?:gnu )?general public license{version('2')}|gpl[ -]?(?:version )?v?2(?:\.\d)?", ""),
+    ("gpl3", rf"(?:gnu )?general public license{version('3')}|gpl[ -]?(?:version )?v?3(?:\.\d)?", ""),
+    ("later", r"(?:at your option )?any later version", ""),
+    ("later", r"or[ -]later|\+", GPL),
+    ("mpl2", rf"mozilla public license{version('2')}|mpl[ -]2\.0", ""),
+    ("epl2", rf"eclipse public license{version('2')}|epl[ -]2\.0", ""),
+    ("ccbyncnd", r"cc.by.nc.nd|(?:creative commons )?attribution.noncommercial.noderiv", ""),
+    ("ccbyncsa", r"cc.by.nc.sa|(?:creative commons )?attribution.noncommercial.sharealike", ""),
+    ("ccbync", r"cc.by.nc|(?:creative commons )?attribution.noncommercial", ""),
+    ("ccbysa", r"cc.by.sa|(?:creative commons )?attribution.sharealike", ""),
+    ("ccbynd", r"cc.by.nd|(?:creative commons )?attribution.noderiv", ""),
+    ("ccby", r"cc.by\b|creative commons attribution", ""),
+    ("cc0", r"cc0\b|cc zero", ""),
+    ("mit", r"mit license|license mit\b|licensed under mit\b", ""),
+    ("mit", r"mit\b", SPDX),
+    ("bsd3", r"(?:3|three).clause bsd|bsd.3.clause|new bsd license", ""),
+    ("bsd2", r"(?:2|two).clause bsd|bsd.2.clause|simplified bsd license", ""),
+    ("isc", r"isc license", ""),
+    ("isc", r"isc\b", SPDX),
+    ("unlicense", r"unlicense\b|released into the public domain", ""),
+    ("grant", r"permission is hereby granted free of charge to any person", ""),
+    ("notice", r"above copyright notice and this permission notice shall be included", ""),
+    ("iscgrant", r"permission to use copy modify and.or distribute this software for any purpose", ""),
+    ("redistribute", r"redistribution and use in source and binary forms", ""),
+    ("source", r"redistributions of source code must retain", ""),
+    ("binary", r"redistributions in binary form must reproduce", ""),
+    ("endorse", r"neither the name of .*?(?:may|nor)\b", ""),
+    ("licence", r"licen[sc]ed? (?:under|by)\b|under the terms of", ""),
 )
+KNOWN = r"\b(?:" + "|".join(f"(?={p})(?<={before})(?:{p})" if before else p for _, p, before in SENTENCES) + ")"
+#: Names that say nothing in a sentence that also names a licence.
+GENERAL = ("spdx", "licence")
 
-#: Rules in order: licence, and a pattern over the sequence of sentence names, each followed by a comma.
+#: Rules in order: licence, and a pattern over the sequence of names, each followed by a comma.
 RULES = (
     ("BSD-3-Clause", r"redistribute,(source,)?(binary,)?endorse,|bsd3,"),
     ("BSD-2-Clause", r"redistribute,(source,)?(binary,)?|bsd2,"),
@@ -78,21 +97,35 @@ RULES = (
 )
 
 
+def plain_words(text: Column) -> Column:
+    """Lower-case words with single spaces, and `END` between sentences."""
+    # a sentence ends at a mark before white space, but not after "v.", or at an empty line
+    cut = F.regexp_replace(F.lower(text), r"(?<=[.!?])(?<!\bv\.)\s+|\n\s*\n", END)
+    return F.regexp_replace(F.regexp_replace(cut, rf"[^\p{{L}}\p{{N}}.+{END}-]+", " "), rf"\.(?=[ {END}]|$)", "")
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
     """(doc_id, licences, sentences) for each row of `docs` (doc_id, text) with a licence sentence.
 
     licences holds each licence once, in the order of `RULES`; "unknown" stands
-    for a grant that no rule knows. sentences names the known sentences in text
+    for a grant that no rule knows. sentences names the known phrases in text
     order. Null and empty texts have no row; rows that repeat an id are read one
     by one. Other columns are not read.
     """
-    def name(sentence: Column) -> Column:
-        words = F.regexp_replace(F.regexp_replace(sentence, r"[^\p{L}\p{N}.+-]+", " "), r"\.(?= |$)", "")
+    def name(phrase: Column) -> Column:
         named = F
-        for known, pattern in SENTENCES:
-            named = named.when(words.rlike(pattern), known)
+        for known, pattern, _ in SENTENCES:
+            named = named.when(phrase.rlike(f"^(?:{pattern})$"), known)
         return named
 
+    def names(sentence: Column) -> Column:
+        found = F.transform(F.regexp_extract_all(sentence, F.lit(KNOWN), F.lit(0)), name)
+        # bound to a variable, so that the names are found once
+        return F.flatten(F.transform(F.array(found), lambda x: F.when(F.size(special(x)) > 0, special(x)).otherwise(x)))
+
+    def special(found: Column) -> Column:
+        return F.filter(found, lambda x: ~x.isin(*GENERAL))
+
     def read(state: Column, rule: Column) -> Column:
         found = F.regexp_like(state["left"], rule["pattern"])
         return F.struct(
@@ -100,12 +133,13 @@ def find_licences(docs: DataFrame) -> DataFrame:
             F.when(found, F.array_append(state["found"], rule["licence"])).otherwise(state["found"]).alias("found"),
         )
 
-    # a sentence ends at a mark before white space, or at an empty line
-    sentences = F.filter(F.transform(F.split(F.lower("text"), r"(?<=[.;:!?])\s+|\n\s*\n"), name), lambda x: x.isNotNull())
-    rules = F.array(*(F.struct(F.lit(p).alias("pattern"), F.lit(n).alias("licence")) for n, p in RULES))
+    sentences = F.flatten(F.transform(F.split("words", END), names))
+    rules = F.array(*(F.struct(F.lit(rf"\b(?:{p})").alias("pattern"), F.lit(n).alias("licence")) for n, p in RULES))
     start = F.struct(F.concat(F.array_join("sentences", ","), F.lit(",")).alias("left"), F.array().cast("array<string>").alias("found"))
     return (
         docs.filter(F.col("text").rlike(KEYWORDS))
+        .select("doc_id", plain_words(F.col("text")).alias("words"))
+        .filter(F.col("words").rlike(KNOWN))
         .select("doc_id", sentences.alias("sentences"))
         .filter(F.size("sentences") > 0)
         .select("doc_id", F.aggregate(rules, start, read)["found"].alias("licences"), "sentences")
