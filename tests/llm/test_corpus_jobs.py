@@ -234,6 +234,12 @@ def test_common_licence_notices_are_read_whole(spark):
     assert got == dict(enumerate(texts.values()))
 
 
+def test_licences_are_found_without_the_word(spark):
+    texts = {"Released under GPL-3.0": "GPL-3.0-only", "Text: CC BY-SA 4.0": "CC-BY-SA", "CC0": "CC0-1.0", "Apache-2.0": "Apache-2.0", "three-clause\nBSD": "BSD-3-Clause"}
+    got = {r["doc_id"]: r["licences"] for r in licences.find_licences(table(spark, texts)).collect()}
+    assert got == {i: [v] for i, v in enumerate(texts.values())}
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><script>x = "</p><p>no";</script></head><body><header><p>Site name</p></header>
     <nav><ul><li><a href="/a">Menu, one</a></ul></nav><div class="content"><h2>Head</h2><p>First   part, with <b>bold</b> words &amp;

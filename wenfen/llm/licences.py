@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A text without any of these holds no licence sentence.
-KEYWORDS = r"(?i)licen[sc]|spdx|permission (?:is hereby|to use)|redistribution|public domain"
 #: Stands between sentences; `.` in a pattern never matches it.
 END = "\u2029"
 
@@ -137,8 +135,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     rules = F.array(*(F.struct(F.lit(rf"\b(?:{p})").alias("pattern"), F.lit(n).alias("licence")) for n, p in RULES))
     start = F.struct(F.concat(F.array_join("sentences", ","), F.lit(",")).alias("left"), F.array().cast("array<string>").alias("found"))
     return (
-        docs.filter(F.col("text").rlike(KEYWORDS))
-        .select("doc_id", plain_words(F.col("text")).alias("words"))
+        docs.select("doc_id", plain_words(F.col("text")).alias("words"))
         .filter(F.col("words").rlike(KNOWN))
         .select("doc_id", sentences.alias("sentences"))
         .filter(F.size("sentences") > 0)
