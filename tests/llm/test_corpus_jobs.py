@@ -89,6 +89,18 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert {r["doc_id"] for r in left.collect()} == set(range(len(texts) + len(ODD))) - {d for d, _ in want}
 
 
+@pytest.mark.parametrize("most", [decontaminate.PART_ITEMS, 1])
+def test_benchmark_items_under_several_ids_are_found(spark, monkeypatch, most):
+    monkeypatch.setattr(decontaminate, "PART_ITEMS", most)
+    rng = random.Random(9)
+    item = prose(rng, 100)
+    words = item.split(" ")
+    text = " ".join([prose(rng, 30), *words[:50], "changed", *words[51:], prose(rng, 30)])
+    bench = spark.createDataFrame([(i, item) for i in range(4)], "item_id long, text string")
+    found = decontaminate.contaminated(table(spark, [text]), bench).collect()
+    assert {r["item_id"]: round(r["similarity"], 6) for r in found} == dict.fromkeys(range(4), round(91 / 101, 6))
+
+
 def test_rule_statistics_equal_plain_counts(spark):
     rng = random.Random(3)
     line = prose(rng, 7)

@@ -7,7 +7,8 @@ have a fingerprint for each way such windows can fall on them. A multi-index fin
 split into three blocks, two such fingerprints differ by at most a third of the
 radius in one block, and the index holds every block value that near. Each hit
 is then measured on the full item: the share of common five-word shingles,
-where a shingle that many items use (a question template) weighs less.
+where a shingle that many items use (a question template) weighs less. Shingles
+that only the document has weigh as much as the item's do on average.
 
 The benchmark is a small query set. It is read in parts of bounded size, each
 shipped to all tasks, so a larger one means more passes and no more memory.
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import ship_package, stored
 from . import words
 
 SHINGLE = 5
@@ -70,20 +71,26 @@ def fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Items:
-    """One part of the benchmark: ids, and every item's word hashes."""
+    """One part of the benchmark: ids, every item's word hashes, and how many items of the whole benchmark hold a shingle, if several do."""
 
     ids: list[int]
     words: list[np.ndarray]
+    shared: dict[int, int]
 
     @cached_property
     def shingles(self) -> list[np.ndarray]:
         return [np.unique(words.shingle_hashes(w, np.array([0, len(w)]), SHINGLE)[0]) for w in self.words]
 
     @cached_property
-    def weights(self) -> tuple[np.ndarray, np.ndarray]:
-        """(shingle, 1 / number of items that hold it)."""
-        values, counts = np.unique(np.concatenate(self.shingles), return_counts=True)
-        return values, 1 / counts
+    def weights(self) -> list[np.ndarray]:
+        """For each shingle of each item, 1 / number of items that hold it."""
+        return [np.array([1 / self.shared.get(x, 1) for x in own.view(np.int64).tolist()]) for own in self.shingles]
+
+    @cached_property
+    def known(self) -> tuple[np.ndarray, np.ndarray]:
+        """(every shingle of this part, its weight)."""
+        values, first = np.unique(np.concatenate(self.shingles), return_index=True)
+        return values, np.concatenate(self.weights)[first]
 
     @cached_property
     def prints(self) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, list]]:
@@ -105,14 +112,8 @@ class Items:
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted share of common shingles of an item and a run of words."""
         other = np.unique(words.shingle_hashes(window, np.array([0, len(window)]), SHINGLE)[0])
-        values, weights = self.weights
-
-        def weight(of: np.ndarray) -> float:
-            where = np.minimum(np.searchsorted(values, of), len(values) - 1)
-            return float(np.where(values[where] == of, weights[where], 1.0).sum())
-
-        own = self.shingles[item]
-        return weight(np.intersect1d(own, other)) / weight(np.union1d(own, other))
+        weights, common = self.weights[item], np.isin(self.shingles[item], other, assume_unique=True)
+        return float(weights[common].sum() / (weights.sum() + (len(other) - common.sum()) * weights.mean()))
 
 
 def near_values(prints: np.ndarray, shift: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +136,7 @@ def find_items(texts: pa.Array, items: Items, least: float) -> list[list[tuple[i
         sums = {step: bit_sums(hashes, step) for step in {step_of(length) for length in items.prints}}
         last = np.repeat(at[1:], np.diff(at))
         grams = words.shingle_hashes(hashes, np.array([0, len(hashes)]), SHINGLE)[0]
-        known = np.concatenate([[0], np.cumsum(np.isin(grams, items.weights[0]))])
+        known = np.concatenate([[0], np.cumsum(np.isin(grams, items.known[0]))])
         for length, (prints, item, offset, index) in items.prints.items():
             step = step_of(length)
             own = fingerprints(sums[step], length)
@@ -164,19 +165,34 @@ def find_items(texts: pa.Array, items: Items, least: float) -> list[list[tuple[i
     return [[(items.ids[i], *best) for i, best in sorted(f.items())] for f in found]
 
 
+def shared_shingles(parts: DataFrame) -> DataFrame:
+    """(part, shingle, n) of the shingles that n > 1 rows of `parts` (part, text) hold, for each part that holds them."""
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([x.view(np.int64) for x in words.distinct_shingles(texts, SHINGLE)], pa.list_(pa.int64()))
+
+    counts = parts.select("part", F.explode(shingles("text")).alias("shingle")).groupBy("shingle")
+    counts = counts.agg(F.count(F.lit(1)).alias("n"), F.collect_set("part").alias("parts")).filter("n > 1")
+    return counts.select(F.explode("parts").alias("part"), "shingle", "n")
+
+
 def benchmark_parts(benchmark: DataFrame):
     """The benchmark (item_id, text) in parts that fit any task's memory; items under five words are left out."""
     own = benchmark.filter("item_id is not null and text is not null").select("item_id", "text").distinct()
     size = own.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("b")).first()
     parts = 1 + max(size["n"] // PART_ITEMS, (size["b"] or 0) // PART_BYTES)
+    own = own.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    shared = stored(shared_shingles(own), "benchmark_shingles")
     for k in range(parts):
-        rows = own.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).orderBy("item_id", "text").collect()
+        rows = own.filter(F.col("part") == k).orderBy("item_id", "text").collect()
         if rows:
             _, data, ends = next(words.text_slices(pa.array([r["text"] for r in rows]), 1 << 62))
             hashes, at = words.word_hashes(data, ends)
             each = [(r["item_id"], hashes[at[i] : at[i + 1]]) for i, r in enumerate(rows) if at[i + 1] - at[i] >= SHINGLE]
             if each:
-                yield Items([i for i, _ in each], [w for _, w in each])
+                counts = {r["shingle"]: r["n"] for r in shared.filter(F.col("part") == k).collect()}
+                yield Items([i for i, _ in each], [w for _, w in each], counts)
 
 
 def items_in(text: str | Column, items: Items, least: float) -> Column:
