@@ -89,6 +89,19 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert {r["doc_id"] for r in left.collect()} == set(range(len(texts) + len(ODD))) - {d for d, _ in want}
 
 
+def test_long_benchmark_items_are_found_with_a_changed_passage(spark):
+    rng = random.Random(10)
+    items, texts = [prose(rng, n) for n in (100, 180) for _ in range(20)], []
+    for item in items:
+        words = item.split(" ")
+        n = 6 if len(words) == 100 else 13
+        at = len(words) // 2 - n // 2
+        texts.append(" ".join([prose(rng, 31), *words[:at], *(w + "q" for w in prose(rng, n).split(" ")), *words[at + n :], prose(rng, 20)]))
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontaminate.contaminated(table(spark, texts), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(len(items))}
+
+
 @pytest.mark.parametrize("most", [decontaminate.PART_ITEMS, 1])
 def test_benchmark_items_under_several_ids_are_found(spark, monkeypatch, most):
     monkeypatch.setattr(decontaminate, "PART_ITEMS", most)

@@ -5,7 +5,11 @@ trailing words, over a window length from a fixed ladder just under the item's
 own. Documents are read in windows of the same lengths at every `STEP`th word; items
 have a fingerprint for each way such windows can fall on them. A multi-index finds all item fingerprints within `RADIUS` bits of a window's:
 split into three blocks, two such fingerprints differ by at most a third of the
-radius in one block, and the index holds every block value that near. Each hit
+radius in one block, and the index holds every block value that near.
+
+A change in the middle of a long item lies in both of its windows. So items also
+have the fingerprints of all their short windows, searched for equal ones: the
+changes that a similarity of 0.8 allows leave some short window as it is. Each hit
 is then measured on the full item: the share of common five-word shingles,
 where a shingle that many items use (a question template) weighs less. Shingles
 that only the document has weigh as much as the item's do on average.
@@ -35,6 +39,8 @@ BLOCKS = ((0, 21), (21, 21), (42, 22))
 #: Words between windows, and window lengths. Lengths under STEP * 2 serve items of a few words and start at every word.
 STEP = 4
 LADDER = (5, 6, 7, 8, 12, 16, 24, 36, 52, 80, 120, 180, 272, 408, 612, 920, 1380, 2072, 3108, 4664, 6996, 10496, 15744, 23616)
+#: Length of the short windows.
+SHORT = STEP * 2
 #: Items, and bytes of their texts, that one part of the benchmark holds on average.
 PART_ITEMS, PART_BYTES = 1000, 4 << 20
 SLICE = 1 << 19
@@ -109,6 +115,18 @@ class Items:
             out[length] = prints, item, at, [near_values(prints, *b) for b in BLOCKS]
         return out
 
+    @cached_property
+    def short_prints(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted fingerprints of the short windows at every word, their items, and the word of the item they start at."""
+        rows = [(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
+        for i, w in enumerate(self.words):
+            for j in range(STEP):
+                own = fingerprints(bit_sums(w[j:], STEP), SHORT)
+                rows.append((own, np.full(len(own), i), j + STEP * np.arange(len(own))))
+        prints, item, at = map(np.concatenate, zip(*rows, strict=True))
+        order = np.argsort(prints, kind="stable")
+        return prints[order], item[order], at[order]
+
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted share of common shingles of an item and a run of words."""
         other = np.unique(words.shingle_hashes(window, np.array([0, len(window)]), SHINGLE)[0])
@@ -130,13 +148,12 @@ def near_values(prints: np.ndarray, shift: int, width: int) -> tuple[np.ndarray,
 def find_items(texts: pa.Array, items: Items, least: float) -> list[list[tuple[int, float, int]]]:
     """Per text: (item id, similarity, first word) of each benchmark item found, at its most similar place."""
     found: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(texts))]
-    sizes = np.array([len(w) for w in items.words])
+    sizes, totals = np.array([len(w) for w in items.words]), np.array([w.sum() for w in items.weights])
     for row, data, ends in words.text_slices(texts, SLICE):
         hashes, at = words.word_hashes(data, ends)
-        sums = {step: bit_sums(hashes, step) for step in {step_of(length) for length in items.prints}}
+        sums = {step: bit_sums(hashes, step) for step in {STEP, *map(step_of, items.prints)}}
         last = np.repeat(at[1:], np.diff(at))
-        grams = words.shingle_hashes(hashes, np.array([0, len(hashes)]), SHINGLE)[0]
-        known = np.concatenate([[0], np.cumsum(np.isin(grams, items.known[0]))])
+        hits = []
         for length, (prints, item, offset, index) in items.prints.items():
             step = step_of(length)
             own = fingerprints(sums[step], length)
@@ -151,17 +168,30 @@ def find_items(texts: pa.Array, items: Items, least: float) -> list[list[tuple[i
                 start = start * step
                 near &= start + length <= last[start]
                 pairs.append(np.stack([start[near], which[near]], axis=1))
-            hits = np.concatenate(pairs)
-            # without a shingle of any item the similarity is 0
-            lo = np.clip(hits[:, 0] - offset[hits[:, 1]], 0, len(grams))
-            hits = hits[known[np.minimum(lo + sizes[item[hits[:, 1]]], len(grams))] > known[lo]]
-            for start, which in np.unique(hits, axis=0):
-                i, text = int(item[which]), int(np.searchsorted(at, start, side="right")) - 1
-                first = max(int(start - offset[which]), int(at[text]))
-                score = items.similarity(i, hashes[first : min(first + len(items.words[i]), int(at[text + 1]))])
-                best = found[row + text].get(i, (0.0, 0))
-                if score >= least and score > best[0]:
-                    found[row + text][i] = score, first - int(at[text])
+            start, which = np.concatenate(pairs).T
+            hits.append((start, item[which], offset[which]))
+        prints, item, offset = items.short_prints
+        own = fingerprints(sums[STEP], SHORT)
+        lo, hi = (np.searchsorted(prints, own, side=s) for s in ("left", "right"))
+        start, which = np.repeat(np.arange(len(own)) * STEP, hi - lo), np.arange((hi - lo).sum())
+        which += np.repeat(lo - (np.cumsum(hi - lo) - (hi - lo)), hi - lo)
+        inside = start + SHORT <= last[start]
+        hits.append((start[inside], item[which[inside]], offset[which[inside]]))
+
+        start, item, offset = map(np.concatenate, zip(*hits, strict=True))
+        text = np.searchsorted(at, start, side="right") - 1
+        first = np.maximum(start - offset, at[text])
+        end = np.minimum(first + sizes[item], at[text + 1])
+        # the item shingles in these words weigh at least as much as the common ones
+        grams = words.shingle_hashes(hashes, np.array([0, len(hashes)]), SHINGLE)[0]
+        values, weights = items.known
+        where = np.minimum(np.searchsorted(values, grams), len(values) - 1)
+        weight = np.concatenate([[0], np.cumsum(np.where(values[where] == grams, weights[where], 0))])
+        enough = weight[end - SHINGLE + 1] - weight[first] >= least * totals[item] - 1e-6
+        for t, i, lo, hi in np.unique(np.stack([text, item, first, end], axis=1)[enough], axis=0).tolist():
+            score = items.similarity(i, hashes[lo:hi])
+            if score >= least and score > found[row + t].get(i, (0.0, 0))[0]:
+                found[row + t][i] = score, lo - int(at[t])
     return [[(items.ids[i], *best) for i, best in sorted(f.items())] for f in found]
 
 
