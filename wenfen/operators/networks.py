@@ -67,6 +67,45 @@ def textcnn_logits(x, lengths, params, widths=WIDTHS):
     return dense(textcnn_features(x, lengths, params, widths), params)
 
 
+def textcnn_logits_without(x, lengths, params, classes, widths=WIDTHS):
+    """Logit of each row's given class, and the same logit with each single position replaced by zeros.
+
+    Only windows that touch a position change with it: their scores are lowered
+    by the position's share, and the maximum over all other windows comes from
+    running maxima from both ends. Returns (n,) and (n, positions).
+    """
+    n, t, _ = x.shape
+    features = textcnn_features(x, lengths, params, widths)
+    weight = params["dense.weight"][:, classes].T
+    logit = dense(features, params)[np.arange(n), classes]
+    change = np.zeros((n, t))
+    col = 0
+    for w in widths:
+        conv = params[f"conv{w}.weight"]
+        f = len(conv)
+        padded = np.concatenate([x, np.zeros((n, max(0, w - t), x.shape[2]))], axis=1)
+        starts = padded.shape[1] - w + 1
+        shares = np.stack([padded[:, o : o + starts] @ conv[:, o].T for o in range(w)])  # (offset, n, start, filter)
+        scores = np.zeros((n, starts, f))
+        for share in shares:
+            scores += share
+        last = np.maximum(lengths, w) - w
+        scores[np.arange(starts)[None, :] > last[:, None]] = -np.inf
+        edge = np.full((n, 1, f), -np.inf)
+        upto = np.concatenate([edge, np.maximum.accumulate(scores, axis=1)], axis=1)
+        since = np.concatenate([np.maximum.accumulate(scores[:, ::-1], axis=1)[:, ::-1], edge], axis=1)
+        own = features[:, col : col + f]
+        for p in range(t):
+            best = np.maximum(upto[:, min(max(0, p - w + 1), starts)], since[:, min(p + 1, starts)])
+            for o in range(w):
+                if 0 <= p - o < starts:
+                    best = np.maximum(best, scores[:, p - o] - shares[o, :, p - o])
+            lowered = np.maximum(0.0, best + params[f"conv{w}.bias"][None, :])
+            change[:, p] += ((lowered - own) * weight[:, col : col + f]).sum(axis=1)
+        col += f
+    return logit, logit[:, None] + change
+
+
 def textcnn_grad(x, lengths, y, params, widths=WIDTHS, need_dx=False):
     """Mean softmax cross-entropy and its gradients (and d loss / d x when asked)."""
     n = x.shape[0]

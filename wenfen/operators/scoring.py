@@ -117,6 +117,23 @@ def score_column(spark: SparkSession, tokens: str | Column, scorer: Scorer, outp
     return score(tokens)
 
 
+def explain_column(spark: SparkSession, tokens: str | Column, scorer: Scorer) -> Column:
+    """struct(label, logit, without) per document: the TextCNN's top class from 1, its logit, and
+    that logit with the vector at each kept position replaced by zeros."""
+    bc = spark.sparkContext.broadcast(scorer)
+
+    @F.pandas_udf("label int, logit double, without array<double>")
+    def explain(token_lists: pd.Series) -> pd.DataFrame:
+        s = bc.value
+        x, lengths = s.embed(list(token_lists))
+        top = s.logits(x, lengths).argmax(axis=1) if len(x) else np.zeros(0, dtype=int)
+        logit, without = N.textcnn_logits_without(x, lengths, s.params, top, s.widths)
+        kept = [list(row[:n]) for row, n in zip(without, lengths, strict=True)]
+        return pd.DataFrame({"label": top + 1, "logit": logit, "without": kept})
+
+    return explain(tokens)
+
+
 def _with(value: Column, then: Callable[[Column], Column]) -> Column:
     """`then` of a value that is computed once per row, however often `then` uses it."""
     return F.transform(F.array(value), then)[0]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import held_out
 from ..operators import prepare as P
 from ..operators import vocabulary as V
+from ..operators.discovery import new_words
 from ..session import run_folder
 from ..sources import corpus, wordlists
 from .context import Corpus
@@ -65,6 +66,12 @@ def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     return P.long_form(c.train_tokens().select("id", "tokens"))
 
 
+def discover_new_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent Han words that the segmentation dictionary lacks, as candidates for it."""
+    c = Corpus(spark, folder)
+    return new_words(c.train.select("text"), wordlists.clean_dictionary(c.tables.seg_dict))
+
+
 def split_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return P.split_corpus(Corpus(spark, folder).train)
 

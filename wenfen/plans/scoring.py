@@ -88,6 +88,20 @@ def demo_classify(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("id", S.top_class("textcnn_logits").alias("label"))
 
 
+def explain_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, pos, token, label, logit, logit_without): what each kept word of a test article adds to its label.
+
+    `logit_without` is the label's logit when the vector at this position alone is
+    replaced by zeros; the further it lies below `logit`, the more the word spoke
+    for the label.
+    """
+    s = Serving(spark, folder)
+    docs = s.tokens(s.corpus.test.select("id", "text")).select("id", F.slice("tokens", 1, MAX_LEN).alias("tokens"))
+    told = docs.select("id", "tokens", S.explain_column(spark, "tokens", s.scorer("textcnn")).alias("e"))
+    words = told.select("id", "e.label", "e.logit", F.posexplode(F.arrays_zip("tokens", F.col("e.without").alias("without"))).alias("pos", "word"))
+    return words.select("id", "pos", "word.tokens", "label", "logit", "word.without").toDF("id", "pos", "token", "label", "logit", "logit_without")
+
+
 def ensemble_predict(spark: SparkSession, folder: str) -> DataFrame:
     s = Serving(spark, folder)
     scored = s.scored(s.corpus.test.select("id", "text"), ("textcnn", "lstm"))
