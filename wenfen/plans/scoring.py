@@ -219,12 +219,10 @@ def word_vector_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return stores.load_vectors(spark, path)
 
 
-def classifier_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the TextCNN with all preparation state, then score from the store alone."""
-    c = Corpus(spark, folder)
-    path = f"{run_folder(spark, 'classifier_store')}/textcnn"
+def save_saved_textcnn(c: Corpus, path: str) -> None:
+    """Store the saved TextCNN together with the preparation it serves with."""
     stores.save_classifier(
-        spark,
+        c.spark,
         path,
         params=c.tables.model_params.filter(F.col("model") == "textcnn").select("tensor", "shape", "vals"),
         stop_words=c.stop_lists.filter(F.col("list_name") == "serving").select("token"),
@@ -233,8 +231,14 @@ def classifier_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         label_map=c.class_names().select("label").withColumn("class_index", F.col("label") - 1),
         config={"kind": "textcnn", "max_len": MAX_LEN, "segment": True},
     )
-    model = stores.load_classifier(spark, path)
-    return model.classify(c.test.select("id", "text"))
+
+
+def classifier_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the TextCNN with all preparation state, then score from the store alone."""
+    c = Corpus(spark, folder)
+    path = f"{run_folder(spark, 'classifier_store')}/textcnn"
+    save_saved_textcnn(c, path)
+    return stores.load_classifier(spark, path).classify(c.test.select("id", "text"))
 
 
 # Reference SQL (DuckDB): the vector store holds exactly the saved word vectors.
