@@ -54,3 +54,50 @@ def test_heavy_hitters_bounds(spark, sf001, tokens_by_feed):
     assert set(counts[counts >= 0.005 * n].index) <= set(got.index)
     assert not set(counts[counts < 0.004 * n].index) & set(got.index)
     assert ((got - counts.loc[got.index]).abs() <= 0.001 * n).all()
+
+
+def hits(got: pd.DataFrame, keys: np.ndarray, vectors: np.ndarray, k: int) -> float:
+    """Share of rows at least as similar as the true k-th best; checks ranks, cosines and the number of rows."""
+    keep = vectors.any(axis=1)
+    keys, unit = keys[keep], vectors[keep] / np.linalg.norm(vectors[keep], axis=1, keepdims=True)
+    place = {i: n for n, i in enumerate(keys)}
+    got = got.sort_values(["id", "rank"])
+    want = min(k, len(keys) - 1)
+    assert got["id"].tolist() == np.repeat(np.sort(keys), want).tolist()
+    assert got["rank"].tolist() == list(range(1, want + 1)) * len(keys)
+    assert not got.duplicated(["id", "other_id"]).any() and (got["id"] != got["other_id"]).all()
+    a, b = (np.array([place[i] for i in got[c]], dtype=int) for c in ("id", "other_id"))
+    cosine = (unit[a] * unit[b]).sum(axis=1)
+    np.testing.assert_allclose(got["cosine"], cosine, atol=1e-9)
+    assert (np.diff(got["cosine"].to_numpy().reshape(-1, want), axis=1) <= 0).all()
+    sims = unit @ unit.T
+    np.fill_diagonal(sims, -np.inf)
+    bar = np.sort(sims, axis=1)[:, -want]
+    return float((cosine >= bar[a] - 1e-9).mean())
+
+
+@pytest.mark.parametrize("equal", [0, 1, 2000])
+def test_similar_rows_fill_all_ranks(spark, equal):
+    rng = np.random.default_rng(equal)
+    x = np.concatenate([np.tile(rng.normal(size=8), (equal, 1)), rng.normal(size=(700, 8)), np.zeros((3, 8))])
+    x[equal + 5 : equal + 9] = x[equal]
+    keys = rng.permutation(10 * len(x))[: len(x)]
+    df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(keys, x, strict=True)], "key long, vector array<double>")
+    got = A.approx_neighbours(df, 3).withColumnsRenamed({"qid": "id", "rid": "other_id"}).toPandas()
+    assert hits(got, keys, x, 3) >= 0.9
+
+
+def test_few_rows_have_fewer_neighbours(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [0.0, 0.0])], "key long, vector array<double>")
+    got = A.approx_neighbours(df, 3).orderBy("qid", "rank").collect()
+    assert [(r["qid"], r["rid"]) for r in got] == [(1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)]
+    assert A.approx_neighbours(df.filter("key = 1"), 3).collect() == []
+    assert A.approx_neighbours(df.limit(0), 3).collect() == []
+
+
+def test_similar_articles_reach_nine_tenths_of_hits(spark, sf001):
+    from wenfen.plans.vectors import document_vectors
+
+    docs = document_vectors(spark, sf001).toPandas()
+    got = A.similar_articles_approx(spark, sf001).toPandas()
+    assert hits(got, docs["id"].to_numpy(), np.stack(docs["vector"].to_numpy()), 3) >= 0.9

@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from ..operators.evaluation import top_k_per_group
+from ..operators.ranking import rank_within_groups
+from ..session import stored
 from .context import Corpus
+from .vectors import document_vectors_frame, exact_cosine_knn
 
 HLL_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -92,15 +95,20 @@ def _cell_knn(k: int):
     return search
 
 
-def ivf_cosine_knn(vectors: DataFrame, k: int, probes: int = 6, block_rows: int = 4_000, seed: int = 17) -> DataFrame:
+def ivf_cosine_knn(
+    vectors: DataFrame, k: int, probes: int = 6, block_rows: int = 4_000, seed: int = 17, asked: str | None = None
+) -> DataFrame:
     """Approximate (qid, rid, cosine, rank): k most similar other keys by cosine.
 
     `vectors` is (key, vector); zero vectors take no part. Cosines are exact
-    for the pairs reported; only the candidate set is approximate.
+    for the pairs reported; only the candidate set is approximate. Only keys whose
+    boolean column `asked` is true get an answer, if it is named.
     """
     spark = vectors.sparkSession
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v * v))
-    unit = vectors.filter(norm > 0).select("key", F.transform("vector", lambda v: v / norm).alias("unit")).checkpoint()
+    unit = vectors.filter(norm > 0).select(
+        "key", F.transform("vector", lambda v: v / norm).alias("unit"), (F.col(asked) if asked else F.lit(True)).alias("asked")
+    ).checkpoint()
     n = unit.count()
     n_cells = max(1, int(round(np.sqrt(n) / 2)))
     # centres: a hash-chosen sample, collected once (about sqrt(n) rows)
@@ -127,7 +135,7 @@ def ivf_cosine_knn(vectors: DataFrame, k: int, probes: int = 6, block_rows: int
         .withColumn("qblk", F.explode(F.sequence(F.lit(0).cast("long"), nb - 1)))
     )
     probes_df = (
-        cells.select("key", "unit", F.explode("cells").alias("cell"))
+        cells.filter("asked").select("key", "unit", F.explode("cells").alias("cell"))
         .join(sizes, "cell")
         .withColumn("qblk", F.pmod(F.xxhash64("key"), nb))
         .withColumn("rblk", F.explode(F.sequence(F.lit(0).cast("long"), nb - 1)))
@@ -142,6 +150,41 @@ def ivf_cosine_knn(vectors: DataFrame, k: int, probes: int = 6, block_rows: int
     return top_k_per_group(found.distinct(), ["qid"], [F.col("cosine").desc(), F.col("rid").asc()], k)
 
 
+def approx_neighbours(vectors: DataFrame, k: int, probes: int = 6) -> DataFrame:
+    """(qid, rid, cosine, rank): about the k most similar other keys of (key, vector), keys being unique.
+
+    Equal vectors are each other's best neighbours, so each run of k + 1 of them is
+    answered at once; only the few left over, and the first ones of every vector as
+    their neighbours, are searched. However often a vector repeats, it costs the
+    search no more than k + 1 rows. Every key with k others gets k rows: where the
+    probed cells hold too few, all searched rows are compared. Zero vectors take no
+    part.
+    """
+    nonzero = F.exists("vector", lambda v: v != 0)
+    copies = vectors.filter(nonzero).select("key", "vector", F.md5(F.concat_ws(",", F.col("vector").cast("array<string>"))).alias("copy"))
+    ranked = rank_within_groups(copies, ["copy"], ["key"])
+    runs = ranked.groupBy("copy", F.floor((F.col("rank") - 1) / (k + 1)).alias("run"))
+    runs = stored(runs.agg(F.collect_list("key").alias("keys"), F.first("vector").alias("vector")), "equal_vectors")
+    full = F.size("keys") == k + 1
+    equal = runs.filter(full).select("keys", F.explode("keys").alias("qid"))
+    equal = equal.select("qid", F.posexplode(F.array_remove("keys", F.col("qid"))).alias("rank", "rid"))
+    equal = equal.select("qid", "rid", F.lit(1.0).alias("cosine"), (F.col("rank") + 1).alias("rank"))
+    searched = stored(runs.filter((F.col("run") == 0) | ~full).select(F.explode("keys").alias("key"), "vector", (~full).alias("asked")), "searched_vectors")
+    found = stored(ivf_cosine_knn(searched, k, probes, asked="asked"), "neighbours")
+    enough = found.filter(F.col("rank") == k).select(F.col("qid").alias("key"))
+    few = stored(searched.filter("asked").join(enough, "key", "left_anti").select("key", "vector"), "few_neighbours")
+    if not few.isEmpty():
+        more = exact_cosine_knn(few, searched.select("key", "vector"), k)
+        found = found.join(few.select(F.col("key").alias("qid")), "qid", "left_anti").unionByName(more)
+    return equal.unionByName(found)
+
+
+def similar_articles_approx(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """For every test article with known words about its three most similar others, at a cost that scales."""
+    vectors = document_vectors_frame(Corpus(spark, folder)).select(F.col("id").alias("key"), "vector")
+    return approx_neighbours(vectors, k).select(F.col("qid").alias("id"), "rank", F.col("rid").alias("other_id"), "cosine")
+
+
 def approx_nearest_words(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     c = Corpus(spark, folder)
     v = c.word_vectors().select(F.col("token_id").cast("long").alias("key"), "vector")
