@@ -45,10 +45,10 @@ def build_vocabulary(docs: DataFrame, min_count: int = 5, max_vocab: int = 200_0
 
 def vocabulary_map(vocab: DataFrame, limit: int = 2_000_000) -> dict[str, int]:
     """Collect a capped vocabulary as a dict for broadcast lookups."""
-    n = vocab.count()
-    if n > limit:
-        raise ValueError(f"vocabulary of {n} tokens exceeds the broadcast bound {limit}")
-    return {r["token"]: int(r["token_id"]) for r in vocab.select("token", "token_id").collect()}
+    rows = vocab.select("token", "token_id").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"the vocabulary exceeds the broadcast bound of {limit} tokens")
+    return {r["token"]: int(r["token_id"]) for r in rows}
 
 
 def encode_column(spark: SparkSession, tokens: str | Column, vocab: dict[str, int], max_len: int) -> Column:

@@ -22,13 +22,9 @@ MAX_LEN = 32
 
 
 def ingest_train_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean training table: one row per id, latest version; bad ids quarantined."""
+    """Clean training table: one row per id, latest version; bad ids quarantined and counts reported in tables beside it."""
     c = Corpus(spark, folder)
-    report = corpus.ingest_train(spark, c.tables.news_train, run_folder(spark, "ingest_train"))
-    spark.sparkContext.setJobDescription(
-        f"ingest_train: read {report.rows_read}, kept {report.kept}, rejected {report.rejected}"
-    )
-    return spark.read.parquet(report.clean_path)
+    return corpus.ingest_train(spark, c.tables.news_train, run_folder(spark, "ingest_train")).clean
 
 
 def ingest_test_corpus(spark: SparkSession, folder: str) -> DataFrame:

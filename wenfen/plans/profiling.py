@@ -320,7 +320,7 @@ def export_corpus(clean: DataFrame, target: str) -> None:
     """
     spark = clean.sparkSession
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    out = clean.select("id", "text", "label", "feed", month_of("published_at").alias("month"), "fetched_at")
+    out = clean.select("id", "text", "label", F.col("feed").alias("feed_name"), "feed", month_of("published_at").alias("month"), "fetched_at")
     (
         out.repartitionByRange(n_parts, "feed", "month", "id")
         .write.mode("overwrite")
@@ -331,8 +331,9 @@ def export_corpus(clean: DataFrame, target: str) -> None:
 
 
 def read_export(spark: SparkSession, target: str) -> DataFrame:
-    schema = "id bigint, text string, label int, fetched_at timestamp, feed string, month date"
-    return spark.read.schema(schema).parquet(target).select("id", "text", "label", "feed", "month", "fetched_at")
+    schema = "id bigint, text string, label int, feed_name string, fetched_at timestamp, feed string, month date"
+    rows = spark.read.schema(schema).parquet(target)
+    return rows.select("id", "text", "label", F.col("feed_name").alias("feed"), "month", "fetched_at")
 
 
 # Feed key (trimmed of Unicode white space, lower-cased) in DuckDB SQL.

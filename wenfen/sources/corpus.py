@@ -26,21 +26,22 @@ def latest_version(df: DataFrame, tie_breaks: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def checked_train(raw: DataFrame) -> DataFrame:
+    """The chosen version of every id with the `reason` why it can't be used, null for a usable one."""
+    # published_at and feed only make the choice deterministic between otherwise equal versions
+    chosen = latest_version(raw.select(*TRAIN_COLUMNS), ["label", "text", "published_at", "feed"])
+    bad_label = F.col("label").isNull() | ~F.col("label").between(1, 10)
+    reason = F.when(bad_label, F.lit("bad_label")).when(is_blank("text"), F.lit("empty_text"))
+    return chosen.select("id", "text", "label", feed_key("feed").alias("feed"), "published_at", "fetched_at", reason.alias("reason"))
+
+
 def clean_train(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return (clean, quarantine) for raw labelled articles.
 
     clean: id, text, label, feed, published_at, fetched_at; quarantine: id, reason.
     """
-    # published_at and feed only make the choice deterministic between otherwise equal versions
-    chosen = latest_version(raw.select(*TRAIN_COLUMNS), ["label", "text", "published_at", "feed"])
-    bad_label = F.col("label").isNull() | ~F.col("label").between(1, 10)
-    reason = F.when(bad_label, F.lit("bad_label")).when(is_blank("text"), F.lit("empty_text"))
-    tagged = chosen.withColumn("reason", reason)
-    clean = tagged.filter(F.col("reason").isNull()).select(
-        "id", "text", "label", feed_key("feed").alias("feed"), "published_at", "fetched_at"
-    )
-    quarantine = tagged.filter(F.col("reason").isNotNull()).select("id", "reason")
-    return clean, quarantine
+    checked = checked_train(raw)
+    return checked.filter(F.col("reason").isNull()).drop("reason"), checked.filter(F.col("reason").isNotNull()).select("id", "reason")
 
 
 def clean_test(raw: DataFrame) -> DataFrame:
@@ -55,25 +56,32 @@ def clean_test(raw: DataFrame) -> DataFrame:
     )
 
 
+CHECKED_SCHEMA = "id bigint, text string, label int, feed string, published_at timestamp, fetched_at timestamp, reason string, usable boolean"
+
+
 @dataclass
-class IngestReport:
-    rows_read: int
-    kept: int
-    rejected: int
-    clean_path: str
-    quarantine_path: str
-
-
-def ingest_train(spark: SparkSession, raw: DataFrame, out_dir: str) -> IngestReport:
-    """Write the clean training table and its quarantine under `out_dir`; report the counts."""
-    clean, quarantine = clean_train(raw)
-    clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    counts = raw.agg(F.count(F.lit(1))).first()[0]
-    kept = spark.read.parquet(clean_path).count()
-    rejected = spark.read.parquet(quarantine_path).count()
-    return IngestReport(counts, kept, rejected, clean_path, quarantine_path)
+class IngestedTrain:
+    """Tables of one ingest: `clean`, `quarantine` (id, reason) and a one-row `report` (rows_read, kept, rejected)."""
+
+    clean: DataFrame
+    quarantine: DataFrame
+    report: DataFrame
+
+
+def ingest_train(spark: SparkSession, raw: DataFrame, out_dir: str) -> IngestedTrain:
+    """Write every chosen article once, in a folder for usable and one for rejected ids, and a report of the counts."""
+    checked = checked_train(raw).withColumn("usable", F.col("reason").isNull())
+    checked.write.partitionBy("usable").parquet(f"{out_dir}/articles")
+    articles = spark.read.schema(CHECKED_SCHEMA).parquet(f"{out_dir}/articles")
+    kept = F.count_if("usable")
+    counts = articles.agg(kept.alias("kept"), (F.count(F.lit(1)) - kept).alias("rejected"))
+    read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
+    read.crossJoin(counts).write.parquet(f"{out_dir}/report")  # one row each
+    return IngestedTrain(
+        articles.filter("usable").drop("reason", "usable"),
+        articles.filter("not usable").select("id", "reason"),
+        spark.read.parquet(f"{out_dir}/report"),
+    )
 
 
 def ingest_test(spark: SparkSession, raw: DataFrame, out_dir: str) -> str:

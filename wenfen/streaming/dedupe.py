@@ -40,6 +40,7 @@ def resolve_batch(rows: DataFrame, seen_ids: DataFrame, recent_texts: DataFrame)
     """Rows of one batch that are emitted, given the state before the batch."""
     cand = (
         rows.select("id", F.coalesce("text", F.lit("")).alias("text"), "fetched_at")
+        .distinct()  # no two rows tie in the order below, so each round settles its first row
         .withColumn("text_key", F.when(is_blank("text"), F.lit(None)).otherwise(F.md5("text")))
         .withColumn("t", F.unix_micros("fetched_at"))
         .join(seen_ids, "id", "left_anti")

@@ -160,36 +160,63 @@ def stream_late_articles(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ feed volume
 
 VOLUME_SCHEMA = "feed string, window_start timestamp, id bigint"
+COUNT_SCHEMA = "feed string, window_start timestamp, articles bigint"
+#: Hours from the start of a window to the last moment at which a row of it can be fetched without being stale.
+OPEN_HOURS = STALE_HOURS + 1
 
 
-def feed_volume_stream(spark: SparkSession, source: str, paths: StreamPaths) -> BatchLog:
-    """Distinct ids per (feed, UTC publication hour), stale rows excluded.
+class FeedVolume:
+    """Distinct ids per feed and UTC publication hour.
 
-    Each batch logs its distinct (feed, hour, id) rows; repeats across batches
-    collapse when the log is counted, so files may arrive in any order.
+    Arriving rows are logged. Once the newest fetch time leaves no time for fresh
+    rows of a window, its count is appended to the results; windows that are still
+    open are counted from their rows. Should files arrive out of order and bring
+    rows of a finished window, its count is appended anew and the newest one holds.
     """
-    rows = (
-        read_stream(spark, source)
-        .filter(F.col("published_at").isNotNull() & ~is_late())
-        .select(
-            feed_key("feed").alias("feed"),
-            utc_hour_start("published_at").alias("window_start"),
-            "id",
-        )
-    )
-    log = BatchLog(spark, paths.sink, VOLUME_SCHEMA)
 
-    drain(rows, paths, lambda df, bid: log.write(df.distinct(), bid))
-    return log
+    def __init__(self, spark: SparkSession, path: str):
+        self.rows = BatchLog(spark, f"{path}/rows", VOLUME_SCHEMA)
+        self.counts = BatchLog(spark, f"{path}/counts", COUNT_SCHEMA)
+        self.clock = BatchLog(spark, f"{path}/clock", "newest timestamp")
+
+    def _closed(self, until: int | None = None):
+        """Condition that a window was finished when batch `until` had been read."""
+        times = self.clock.read(with_batch=True)
+        newest = (times if until is None else times.filter(F.col("batch") <= until)).agg(F.max("newest")).first()[0]
+        return F.lit(False) if newest is None else hours_between(F.lit(newest), "window_start") > OPEN_HOURS
+
+    def add(self, df: DataFrame, batch: int) -> None:
+        df.persist()
+        fresh = df.filter(F.col("published_at").isNotNull() & ~is_late())
+        fresh = fresh.select(feed_key("feed").alias("feed"), utc_hour_start("published_at").alias("window_start"), "id")
+        self.rows.write(fresh.distinct(), batch)
+        self.clock.write(df.agg(F.max("fetched_at").alias("newest")), batch)
+        before, now = self._closed(batch - 1), self._closed(batch)
+        seen = self.rows.read(with_batch=True).filter((F.col("batch") <= batch) & now)
+        again = seen.filter(before & (F.col("batch") == batch)).select("window_start").distinct()
+        due = seen.filter(~before).unionByName(seen.filter(before).join(again, "window_start", "left_semi"))
+        self.counts.write(self._counted(due), batch)
+        df.unpersist()
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        return rows.select("feed", "window_start", "id").distinct().groupBy("feed", "window_start").agg(F.count(F.lit(1)).alias("articles"))
+
+    def read(self) -> DataFrame:
+        """(feed, window_start, articles) of all windows."""
+        final = self.counts.read(with_batch=True).groupBy("feed", "window_start").agg(F.max_by("articles", "batch").alias("articles"))
+        return final.unionByName(self._counted(self.rows.read().filter(~self._closed())))
 
 
-def volumes(log: BatchLog) -> DataFrame:
-    return log.read().distinct().groupBy("feed", "window_start").agg(F.count(F.lit(1)).alias("articles"))
+def feed_volume_stream(spark: SparkSession, source: str, paths: StreamPaths, max_files: int | None = None) -> FeedVolume:
+    """Count arriving articles until the available input ends; stale rows are left out."""
+    volume = FeedVolume(spark, paths.sink)
+    drain(read_stream(spark, source, max_files).select("id", "feed", "published_at", "fetched_at"), paths, volume.add)
+    return volume
 
 
 def stream_feed_volume(spark: SparkSession, folder: str) -> DataFrame:
     c = Corpus(spark, folder)
-    return volumes(feed_volume_stream(spark, c.tables.path("news_train"), StreamPaths.fresh(spark, "stream_volume")))
+    return feed_volume_stream(spark, c.tables.path("news_train"), StreamPaths.fresh(spark, "stream_volume")).read()
 
 
 def feed_burst_hours(spark: SparkSession, folder: str, min_articles: int = 10, factor: float = 3.0) -> DataFrame:
