@@ -284,6 +284,73 @@ def test_main_text_keeps_all_parts_of_the_article(holder):
         assert main_text.main_text(page).split("\n\n") == want
 
 
+STORY = ["Title", "The first part of a story, which goes on for a while, and ends.", "More of it, with marks, and words, and an end.", "Short."]
+
+
+def paragraphs(texts: list[str]) -> str:
+    return f"<h1>{texts[0]}</h1>" + "".join(f"<p>{t}</p>" for t in texts[1:])
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f'<div class="content has-sidebar">{paragraphs(STORY)}<div class="sidebar"><p>Other, things.</p></div></div>',
+        f'<div class="sidebar-layout"><nav>Menu</nav><div>{paragraphs(STORY)}</div><div class="comments"><p>I, too.</p></div></div>',
+        f'<div class="story">{paragraphs(STORY)}</div><section><article><p>Read this next.</p></article></section>',
+        f'<main><article>{paragraphs(STORY)}</article><article class="comment"><p>Nice, really, nice.</p></article></main>',
+    ],
+)
+def test_main_text_survives_layout_names_and_teasers(body):
+    assert main_text.main_text(f"<html><body>{body}<footer><p>Owner, year.</p></footer></body></html>").split("\n\n") == STORY
+
+
+def test_open_elements_cost_linear_memory():
+    import tracemalloc
+
+    peaks = []
+    for n in (5_000, 50_000):
+        page = "<div><b>word, " * n + "</i></p>" * n
+        tracemalloc.start()
+        assert main_text.main_text(page).count("word,") == n
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 15 * peaks[0]
+
+
+def test_pages_are_extracted_row_by_row(spark):
+    page = f"<body><article>{paragraphs(STORY)}</article></body>"
+    rows = [(1, page, "x", "u"), (1, page, "x", "u"), (2, None, None, None), (3, "", "", ""), (None, "no tags, at all", "y", "v")]
+    df = spark.createDataFrame(rows, "page_id long, html string, text string, url string")
+    got = [tuple(r) for r in main_text.extract_pages(df).select("page_id", "url", "text", "n_chars").collect()]
+    story = "\n\n".join(STORY)
+    want = [(1, "u", story, len(story))] * 2 + [(2, None, "", 0), (3, "", "", 0), (None, "v", "no tags, at all", 15)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert main_text.extract_pages(df.limit(0)).collect() == []
+
+
+def test_letters_decide_the_language():
+    assert language.letters("\u00bd \u2461 12 _ \u0301") == b""
+    assert language.letters("\u0939\u093f\u0928\u094d\u0926\u0940, 7").decode() == "\u0939\u093f\u0928\u094d\u0926\u0940"
+
+
+def test_prose_about_terms_is_no_licence(spark):
+    texts = ["He left under the terms of the peace treaty.", "Send the cc by email.", "This is not released under the MIT License.", "It was released into the public domain."]
+    assert licences.find_licences(table(spark, texts)).collect() == []
+
+
+def test_a_mix_keeps_columns_of_its_own_names(spark):
+    rows = [(i, "a b c", f"s{i % 3}", "large", i) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, size string, Taken long")
+    mixed = mixing.take_mix(df)
+    assert mixed.columns == df.columns
+    assert {tuple(r) for r in mixed.collect()} <= set(rows) and mixed.count() > 40
+
+
+def test_shared_storage_names_reach_the_token_files():
+    names = {"s3a://b/x": "s3://b/x", "file:/tmp/x": "file:///tmp/x", "hdfs://n:1/x": "hdfs://n:1/x", "/tmp/x": "file:///tmp/x"}
+    assert {n: token_files.location(n) for n in names} == names
+
+
 def test_operators_take_empty_tables(spark):
     docs = table(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")

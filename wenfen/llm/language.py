@@ -2,22 +2,24 @@
 
 Each language has a raw-content zstandard dictionary: a bounded sample of its
 texts. A text belongs to the language whose dictionary lets it compress best.
-Letters only are compared, in lower case, so marks and digits don't count.
+Only letters and the marks on them are compared, in lower case; punctuation,
+digits and other signs don't count.
 """
 
 from __future__ import annotations
 
-import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
 
-#: Sampled texts per language, about; characters taken from each; bytes of one dictionary.
+#: Sampled pieces of text per language, about; characters of a piece; bytes of one dictionary.
 SAMPLE_TEXTS, SAMPLE_CHARS, DICTIONARY_BYTES = 200, 2_000, 110_000
 #: Texts are compressed in pieces of so many bytes: a longer one would learn its language from itself.
 PIECE = 4_096
@@ -25,38 +27,49 @@ PIECE = 4_096
 MARGIN = 0.01
 UNKNOWN = "und"
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = regex.compile(r"\p{L}")
+_BETWEEN = regex.compile(r"[^\p{L}\p{M}]+")
 
 
 def letters(text: str | None) -> bytes:
-    """The words of a text in lower case, without marks and digits."""
-    return _NO_LETTERS.sub(" ", (text or "").lower()).strip().encode()
+    """The words of a text in lower case, vowel signs and accents included; empty if it has no letter."""
+    return _BETWEEN.sub(" ", text.lower()).strip().encode() if text and _LETTER.search(text) else b""
 
 
 def fit_languages(docs: DataFrame) -> dict[str, bytes]:
     """A dictionary for each language of `docs` (doc_id, text, lang), from a bounded sample of its texts.
 
-    Texts are chosen by hash, about SAMPLE_TEXTS for each language. Rows without
-    language or text are left out.
+    Texts are chosen by hash, about SAMPLE_TEXTS for each language, and so is the
+    place in a long text that its piece is taken from. Pieces are added as long as
+    they fit into the dictionary. Rows without language or text are left out.
     """
     own = docs.filter("lang is not null and length(text) > 0").select("doc_id", "lang", "text")
     counts = own.groupBy("lang").count()
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    place = (F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))) + 1).cast("int")
     sample = (
         own.join(F.broadcast(counts), "lang")
         .filter(chance * F.col("count") < SAMPLE_TEXTS)
-        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .select("lang", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"))
         .orderBy("lang", F.xxhash64("text"), "text")
         .collect()
     )
-    found: dict[str, list[bytes]] = {}
+    found: dict[str, bytes] = {}
     for r in sample:
-        found.setdefault(r["lang"], []).append(letters(r["text"]))
-    return {lang: b" ".join(texts)[:DICTIONARY_BYTES] for lang, texts in found.items() if any(texts)}
+        piece, held = letters(r["text"]), found.get(r["lang"], b"")
+        if piece and len(held) + len(piece) < DICTIONARY_BYTES:
+            found[r["lang"]] = held + b" " + piece if held else piece
+    return found
+
+
+@lru_cache(maxsize=1)
+def languages_of(dictionaries: tuple[tuple[str, bytes], ...]) -> Languages:
+    """Compressors of a Python worker, kept from batch to batch."""
+    return Languages(dict(dictionaries))
 
 
 class Languages:
-    """Compressors over the dictionaries; built once per task."""
+    """Compressors over the dictionaries."""
 
     def __init__(self, dictionaries: dict[str, bytes]):
         self.names = sorted(dictionaries)
@@ -80,9 +93,11 @@ class Languages:
 def language_of(dictionaries: dict[str, bytes], text: str | Column) -> Column:
     """struct(lang, margin) for a text: `und` and 0 without letters."""
 
+    fixed = tuple(sorted(dictionaries.items()))
+
     @F.arrow_udf("struct<lang:string,margin:double>")
     def guess(texts: pa.Array) -> pa.Array:
-        languages = Languages(dictionaries)
+        languages = languages_of(fixed)
         found = [languages.guess(t) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()), pa.array([float(f[1]) for f in found], pa.float64())], names=["lang", "margin"]

@@ -44,7 +44,7 @@ SENTENCES = (
     ("ccbync", r"cc.by.nc|(?:creative commons )?attribution.noncommercial", ""),
     ("ccbysa", r"cc.by.sa|(?:creative commons )?attribution.sharealike", ""),
     ("ccbynd", r"cc.by.nd|(?:creative commons )?attribution.noderiv", ""),
-    ("ccby", r"cc.by\b|creative commons attribution", ""),
+    ("ccby", r"cc-by\b|cc by(?= \d| licen[sc]e|$)|creative commons attribution", ""),
     ("cc0", r"cc0\b|cc zero", ""),
     ("mit", r"mit license|license mit\b|licensed under mit\b", ""),
     ("mit", r"mit\b", SPDX),
@@ -52,7 +52,7 @@ SENTENCES = (
     ("bsd2", r"(?:2|two).clause bsd|bsd.2.clause|simplified bsd license", ""),
     ("isc", r"isc license", ""),
     ("isc", r"isc\b", SPDX),
-    ("unlicense", r"unlicense\b|released into the public domain", ""),
+    ("unlicense", r"unlicense\b|free and unencumbered software released into the public domain", ""),
     ("grant", r"permission is hereby granted free of charge to any person", ""),
     ("notice", r"above copyright notice and this permission notice shall be included", ""),
     ("iscgrant", r"permission to use copy modify and.or distribute this software for any purpose", ""),
@@ -60,9 +60,11 @@ SENTENCES = (
     ("source", r"redistributions of source code must retain", ""),
     ("binary", r"redistributions in binary form must reproduce", ""),
     ("endorse", r"neither the name of .*?(?:may|nor)\b", ""),
-    ("licence", r"licen[sc]ed? (?:under|by)\b|under the terms of", ""),
+    ("licence", r"licen[sc]ed? (?:under|by)\b|under the terms of (?=.*?licen[sc]e)", ""),
 )
 KNOWN = r"\b(?:" + "|".join(f"(?={p})(?<={before})(?:{p})" if before else p for _, p, before in SENTENCES) + ")"
+#: A sentence that denies a licence.
+DENIED = r"\b(?:not|never|no longer) (?:\w+ )?(?:released|licen[sc]ed|distributed|published|available|offered|covered) (?:under|by)\b"
 #: Names that say nothing in a sentence that also names a licence.
 GENERAL = ("spdx", "licence")
 
@@ -117,7 +119,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
         return named
 
     def names(sentence: Column) -> Column:
-        found = F.transform(F.regexp_extract_all(sentence, F.lit(KNOWN), F.lit(0)), name)
+        told = F.when(sentence.rlike(DENIED), "").otherwise(sentence)
+        found = F.transform(F.regexp_extract_all(told, F.lit(KNOWN), F.lit(0)), name)
         # bound to a variable, so that the names are found once
         return F.flatten(F.transform(F.array(found), lambda x: F.when(F.size(special(x)) > 0, special(x)).otherwise(x)))
 

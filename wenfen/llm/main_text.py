@@ -3,18 +3,25 @@
 A page becomes text blocks in page order, each with its path of open elements
 from the root. Per path, text length and punctuation are averaged over its
 blocks: running text scores high on both, menus and labels low. The two ratios
-are smoothed along the page and multiplied, and paths above the page's mean
-point to the element that holds the article. Its blocks are the main text, short
-headings included. Where the page itself marks its article or main part, all of
-that part is the main text. Elements whose name, class or id says that they are
-no article text (menus, adverts, comments ...) are left out first.
+are smoothed along the page and multiplied, and the blocks of paths above the
+page's mean point to the element that holds the article. If most of their text
+lies in one element that the page marks as an article or as its main part, that is
+the one; else it is the deepest element around all of them. All blocks in it are
+the main text, short headings included. Elements whose name, class or id says that
+they are no article text (menus, adverts, comments ...) are left out first; but
+where nothing else runs on, the outermost of them were named for their layout.
+
+Paths are kept as numbers in a tree, and elements below `DEEPEST` others count as
+their siblings, as in browsers: memory follows the length of a page, however many
+elements it leaves open.
 """
 
 from __future__ import annotations
 
 import html
-import os
 import re
+from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,82 +51,186 @@ ASIDE_WORDS = frozenset(
     "footer header login menu modal nav navbar navigation newsletter notice pager pagination popup promo related reply search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Beginnings of class names that tell of an aside elsewhere in the element.
+ABOUT_ASIDE = re.compile(r"(?<![a-z-])(?:has|with|without|no|is)-[a-z-]+")
+DEEPEST = 512
 #: Elements that are a part of a text and never hold an article alone.
 PARTS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
 MARKS = re.compile(r"[.,;:!?…。，；：！？]")
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of each block outside the left-out elements; white space is one space, references are decoded."""
-    blocks, path, parts, hidden = [], [], [], 0
-
-    def end_block() -> None:
-        text = " ".join("".join(parts).split())
-        if text:
-            blocks.append((tuple(p for p, _ in path if p not in INLINE), text))
-        parts.clear()
-
-    def close(at: int) -> None:
-        nonlocal hidden
-        hidden -= sum(h for _, h in path[at:])
-        del path[at:]
-
-    for m in TOKEN.finditer(page):
-        _, ending, name, attributes, text = m.groups()
-        if text is not None:
-            if not hidden:
-                parts.append(html.unescape(text))
-            continue
-        if name is None:
-            continue
-        name = name.lower()
-        if name not in INLINE:
-            end_block()
-        elif name == "br":
-            parts.append(" ")
-        if ending:
-            at = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == name), None)
-            if at is not None:
-                close(at)
-        elif name not in VOID:
+class Block(NamedTuple):
+    """A text with the number of its path and of the article and main elements around it (0: none)."""
+
+    path: int
+    text: str
+    article: int
+    main: int
+
+
+class Element(NamedTuple):
+    name: str
+    aside: bool
+    named: bool
+    path: int
+    article: int
+    main: int
+
+
+class Page:
+    """The text blocks of a page outside the left-out elements, and the tree of their paths.
+
+    White space is one space and references are decoded. With `wrappers`, the
+    outermost elements that only their class or id declares an aside are kept.
+    """
+
+    def __init__(self, page: str, wrappers: bool = False):
+        self.blocks: list[Block] = []
+        self.left_out = False
+        self.up, self.names, self.depth = [0], [""], [0]
+        self.numbers: dict[tuple[int, str], int] = {}
+        self._read(page, wrappers)
+
+    def _step(self, path: int, name: str) -> int:
+        number = self.numbers.setdefault((path, name), len(self.up))
+        if number == len(self.up):
+            self.up.append(path)
+            self.names.append(name)
+            self.depth.append(self.depth[path] + 1)
+        return number
+
+    def _read(self, page: str, wrappers: bool) -> None:
+        root = Element("", False, False, 0, 0, 0)
+        path, parts, open_, beyond, hidden, layout, elements = [], [], Counter(), Counter(), 0, 0, 0
+
+        def end_block() -> None:
+            text = " ".join("".join(parts).split())
+            if text:
+                inner = path[-1] if path else root
+                self.blocks.append(Block(inner.path, text, inner.article, inner.main))
+            parts.clear()
+
+        def close(at: int) -> None:
+            nonlocal hidden, layout
+            for e in path[at:]:
+                open_[e.name] -= 1
+                hidden -= e.aside
+                layout -= e.named
+            del path[at:]
+
+        for m in TOKEN.finditer(page):
+            _, ending, name, attributes, text = m.groups()
+            if text is not None:
+                if not hidden:
+                    parts.append(html.unescape(text))
+                continue
+            if name is None:
+                continue
+            name = name.lower()
             if name not in INLINE:
-                ended = ENDS_ITSELF.get(name, frozenset()) | {"p"}
-                at = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] not in INLINE), None)
-                if at is not None and path[at][0] in ended:
-                    close(at)
-            words = {w for v in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(v).lower())} if "=" in attributes else set()
-            aside = name in ASIDE or bool(words & ASIDE_WORDS) and name not in ("html", "body", "article", "main")
-            path.append((name, aside))
-            hidden += aside
-    end_block()
-    return blocks
-
-
-def main_text(page: str | None) -> str:
+                end_block()
+            elif name == "br":
+                parts.append(" ")
+            if ending:
+                if beyond[name]:
+                    beyond[name] -= 1
+                elif open_[name]:
+                    close(next(i for i in range(len(path) - 1, -1, -1) if path[i].name == name))
+            elif name not in VOID:
+                if name not in INLINE:
+                    ended = ENDS_ITSELF.get(name, frozenset()) | {"p"}
+                    at = next((i for i in range(len(path) - 1, -1, -1) if path[i].name not in INLINE), None)
+                    if at is not None and path[at].name in ended:
+                        close(at)
+                if len(path) >= DEEPEST:
+                    beyond[name] += 1
+                    continue
+                named = "=" in attributes and name not in ("html", "body", "article", "main") and is_aside(attributes)
+                if named and wrappers and not layout and name not in ASIDE:
+                    aside = False
+                else:
+                    aside = named or name in ASIDE
+                outer = path[-1] if path else root
+                elements += 1
+                path.append(
+                    Element(
+                        name,
+                        aside,
+                        named,
+                        outer.path if name in INLINE else self._step(outer.path, name),
+                        outer.article or (elements if name == "article" else 0),
+                        outer.main or (elements if name == "main" else 0),
+                    )
+                )
+                open_[name] += 1
+                hidden += aside
+                layout += named
+                self.left_out |= named
+        end_block()
+
+    def common(self, a: int, b: int) -> int:
+        """The path that two paths begin with."""
+        while a != b:
+            if self.depth[a] >= self.depth[b]:
+                a = self.up[a]
+            else:
+                b = self.up[b]
+        return a
+
+
+def is_aside(attributes: str) -> bool:
+    """Whether a class, id or role says that an element holds no article text."""
+    values = ("".join(v).lower() for v in NAMED.findall(attributes))
+    return any(w in ASIDE_WORDS for v in values for w in re.split(r"[^a-z]+", ABOUT_ASIDE.sub(" ", v)))
+
+
+def running(blocks: list[Block]) -> int:
+    """Characters in blocks that have punctuation."""
+    return sum(len(b.text) for b in blocks if MARKS.search(b.text))
+
+
+def main_text(html_page: str | None) -> str:
     """The article of a page, its blocks joined by an empty line; empty if there is none."""
-    blocks = text_blocks(page or "")
-    marked = [b for b in blocks if "article" in b[0]] or [b for b in blocks if "main" in b[0]]
-    if marked:
-        return "\n\n".join(text for _, text in marked)
+    page = Page(html_page or "")
+    if page.left_out and not running(page.blocks):
+        # the article may lie in an element named for its layout; an advert alone has no title
+        inside = Page(html_page, wrappers=True)
+        titled = any(b.article or b.main or inside.names[b.path] == "h1" for b in inside.blocks)
+        if titled and running(inside.blocks) > sum(len(b.text) for b in page.blocks):
+            page = inside
+    blocks = page.blocks
     if not blocks:
         return ""
-    totals: dict[tuple[str, ...], np.ndarray] = {}
-    for path, text in blocks:
-        totals[path] = totals.get(path, 0) + np.array([len(text), len(MARKS.findall(text)), 1.0])
-    ratios = np.array([totals[path][:2] / totals[path][2] + (0, 1) for path, _ in blocks])
+    totals: dict[int, np.ndarray] = {}
+    for b in blocks:
+        totals[b.path] = totals.get(b.path, 0) + np.array([len(b.text), len(MARKS.findall(b.text)), 1.0])
+    ratios = np.array([totals[b.path][:2] / totals[b.path][2] + (0, 1) for b in blocks])
     padded = np.pad(ratios, ((1, 1), (0, 0)), mode="edge")
     score = ((padded[:-2] + 2 * ratios + padded[2:]) / 4).prod(axis=1)
-    chosen = [path for (path, _), s in zip(blocks, score, strict=True) if s >= score.mean()]
-    # the deepest element around all chosen blocks
-    holder = tuple(os.path.commonprefix([path[:-1] for path in chosen]))
-    while holder and holder[-1] in PARTS:
-        holder = holder[:-1]
+    chosen = [blocks[i] for i in np.flatnonzero(score >= score.mean())]
+    size = sum(len(b.text) for b in chosen)
+    for kind in ("article", "main"):
+        held = Counter()
+        for b in chosen:
+            held[getattr(b, kind)] += len(b.text)
+        element, most = held.most_common(1)[0]
+        if element and 2 * most > size:
+            return "\n\n".join(b.text for b in blocks if getattr(b, kind) == element)
+    holder = page.up[chosen[0].path]
+    for b in chosen:
+        holder = page.common(holder, page.up[b.path])
+    while page.names[holder] in PARTS:
+        holder = page.up[holder]
+    above, at = {holder}, holder
+    while at:
+        at = page.up[at]
+        above.add(at)
 
-    def belongs(path: tuple[str, ...]) -> bool:
+    def belongs(path: int) -> bool:
         # the title may stand before the element that holds the text
-        return path[: len(holder)] == holder or path[-1:] == ("h1",) and holder[: len(path) - 1] == path[:-1]
+        return page.common(path, holder) == holder or page.names[path] == "h1" and page.up[path] in above
 
-    return "\n\n".join(text for path, text in blocks if belongs(path))
+    return "\n\n".join(b.text for b in blocks if belongs(b.path))
 
 
 def main_text_of(page: str | Column) -> Column:
@@ -133,7 +244,10 @@ def main_text_of(page: str | Column) -> Column:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """`pages` (html, ...) with text and n_chars instead of html; a null or empty page has an empty text."""
+    """`pages` (html, ...) with text and n_chars instead of html; a null or empty page has an empty text.
+
+    Every row is read by itself. Columns called text or n_chars are replaced, all others stay.
+    """
     ship_package(pages.sparkSession)
     return pages.withColumn("text", main_text_of("html")).withColumn("n_chars", F.length("text").cast("long")).drop("html")
 

@@ -22,6 +22,8 @@ RANGE_ROWS = 20_000
 MOST_PASSES = 3
 #: Sources, at most: weights and targets are settled on the driver, one row per source.
 MOST_SOURCES = 1_000_000
+#: Columns that a mix adds.
+RESULTS = ("size", "source_size", "target", "passes", "taken")
 
 
 def word_count(text: str = "text"):
@@ -62,7 +64,7 @@ def mix_sources(
     source of its own. Rows that repeat an id are separate rows. The same rows
     give the same mix. Columns of these five names are replaced.
     """
-    own = docs.drop("size", "source_size", "target", "passes", "taken").withColumn("size", word_count())
+    own = docs.drop(*RESULTS).withColumn("size", word_count())
     totals = own.groupBy("source").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("rows"))
     found = totals.limit(MOST_SOURCES + 1).collect()
     if len(found) > MOST_SOURCES:
@@ -100,8 +102,10 @@ def mix_sources(
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it, columns as in `docs`."""
-    mixed = mix_sources(docs).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("passes"))))
-    return mixed.select(docs.columns)
+    aside = {c: f"_own_{c}" for c in docs.columns if c.lower() in RESULTS}
+    mixed = mix_sources(docs.withColumnsRenamed(aside))
+    copies = mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("passes"))))
+    return copies.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
 
 
 def source_mix(spark, folder: str) -> DataFrame:

@@ -131,8 +131,15 @@ def _room(values: np.ndarray, size: int) -> np.ndarray:
     return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, len(values)), dtype=values.dtype)])
 
 
+def location(path: str) -> str:
+    """A Spark path as the address that Arrow's file systems take."""
+    if ":/" not in path:
+        return f"file://{os.path.abspath(path)}"
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", path))
+
+
 def _open(path: str) -> tuple[pa.fs.FileSystem, str]:
-    return pa.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path) if ":/" in path else f"file://{os.path.abspath(path)}")
+    return pa.fs.FileSystem.from_uri(location(path))
 
 
 def write_shard(path: str, doc_ids: np.ndarray, counts: np.ndarray, tokens: np.ndarray, bits: int) -> None:
