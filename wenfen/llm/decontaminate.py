@@ -15,7 +15,8 @@ where a shingle that many items use (a question template) weighs less. Shingles
 that only the document has weigh as much as the item's do on average.
 
 The benchmark is a small query set. It is read in parts of bounded size, each
-shipped to all tasks, so a larger one means more passes and no more memory.
+shipped to all tasks and done with before the next is read, so a larger one means
+more passes and no more memory.
 """
 
 from __future__ import annotations
@@ -246,7 +247,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> D
     """
     ship_package(docs.sparkSession)
     own = docs.select("doc_id", "text")
-    found = [own.select("doc_id", F.inline(items_in("text", part, least))) for part in benchmark_parts(benchmark)]
+    found = [stored(own.select("doc_id", F.inline(items_in("text", part, least))), "benchmark_matches") for part in benchmark_parts(benchmark)]
     out = found[0] if found else own.limit(0).select("doc_id", F.inline(F.lit(None).cast(MATCH)))
     for more in found[1:]:
         out = out.unionByName(more)
@@ -254,11 +255,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> D
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
-    """The rows of `docs` whose text contains no benchmark item; columns unchanged."""
+    """The rows of `docs` whose text contains no benchmark item; columns unchanged.
+
+    The last part of the benchmark is searched while the result is read. For each
+    part before it, digests of the texts that contain its items are written first.
+    """
     ship_package(docs.sparkSession)
+    kept, last = docs, None
+
+    def leaks(part: Items) -> Column:
+        return F.size(items_in(F.col("text"), part, least)) > 0
+
     for part in benchmark_parts(benchmark):
-        docs = docs.filter(F.size(items_in(F.col("text"), part, least)) == 0)
-    return docs
+        if last:
+            found = stored(docs.filter(leaks(last)).select(F.md5("text").alias("_leak")).distinct(), "benchmark_leaks")
+            kept = kept.join(found, F.md5("text") == F.col("_leak"), "left_anti")
+        last = part
+    return kept.filter(~leaks(last)) if last else kept
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:
