@@ -43,6 +43,8 @@ RANGE_BYTES = 24 << 20
 SLICE_BYTES = 256 << 10
 #: Words whose ids an encoder keeps, at most.
 KEPT_WORDS = 1 << 20
+#: Marks that often follow a word.
+MARKS = ",."
 
 
 class Encoder:
@@ -70,34 +72,53 @@ class Encoder:
             vocabulary = self.model.get_vocab()
             self.leads = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
             self.leads[[i for t, i in vocabulary.items() if t[0] == "\u0120"]] = True
-        self._forget()
-
-    def _forget(self) -> None:
+            self.marks = self._whole(list(MARKS))
         self.place: dict[str, int] = {}
         self.ids, self.at = np.zeros(1 << 16, dtype=np.uint32), np.zeros(1 << 16, dtype=np.int64)
 
+    def _forget(self) -> None:
+        """Keep the half of the words that was learned first: frequent words come early."""
+        self.place = {p: i for p, i in self.place.items() if i < KEPT_WORDS // 2}
+
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=np.uint32) for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _add(self, pieces: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        known, used = len(self.place), self.at[len(self.place)]
+        end = known + len(pieces)
+        self.at = _room(self.at, end + 1)
+        self.at[known + 1 : end + 1] = used + np.cumsum(sizes)
+        self.ids = _room(self.ids, self.at[end])
+        self.ids[used : self.at[end]] = ids
+        self.place.update(zip(pieces, range(known, end), strict=True))
+
     def _learn(self, pieces: set[str]) -> None:
         """Keep the ids of new pieces, each encoded with the space before it."""
-        new = sorted((p for p in pieces if p not in self.place), key=lambda p: " " in p)
+        new = pieces.difference(self.place)
         if not new:
             return
-        plain = next((i for i, p in enumerate(new) if " " in p), len(new))
+        # letters and a mark after them are encoded apart, so a word is learned once with or without the mark
+        marked = [p for p in new if p[-1:] in MARKS and p[:-1].isalpha()]
+        words = new.difference(marked).union(p[:-1] for p in marked).difference(self.place)
         # pieces without inner spaces share texts: exactly their first tokens begin with a space
-        shared = self._whole([" " + " ".join(new[i : min(i + 1000, plain)]) for i in range(0, plain, 1000)])
-        flat = np.concatenate([*shared, np.zeros(0, dtype=np.uint32)])
-        first = np.flatnonzero(self.leads[flat])
-        rest = self._whole([" " + p for p in new[plain:]])
-        sizes = np.concatenate([np.diff(first, append=len(flat)), np.array([len(x) for x in rest], dtype=np.int64)])
-        known, used = len(self.place), self.at[len(self.place)]
-        end = known + len(new)
-        self.at = _room(self.at, end + 1)
-        self.at[known + 1 : end + 1] = used + np.cumsum(sizes)
-        self.ids = _room(self.ids, self.at[end])
-        self.ids[used : self.at[end]] = np.concatenate([flat, *rest])
-        self.place.update(zip(new, range(known, end), strict=True))
+        plain, rest = [p for p in words if " " not in p], [p for p in words if " " in p]
+        flat = np.concatenate([*self._whole([" " + " ".join(plain[i : i + 1000]) for i in range(0, len(plain), 1000)]), np.zeros(0, dtype=np.uint32)])
+        self._add(plain, np.diff(np.flatnonzero(self.leads[flat]), append=len(flat)), flat)
+        if rest:
+            found = self._whole([" " + p for p in rest])
+            self._add(rest, np.array([len(x) for x in found]), np.concatenate(found))
+        for mark, ids in zip(MARKS, self.marks, strict=True):
+            own = [p for p in marked if p[-1] == mark]
+            if own:
+                stems, sizes = self._ids_of([p[:-1] for p in own])
+                self._add(own, sizes + len(ids), np.insert(stems, np.repeat(np.cumsum(sizes), len(ids)), np.tile(ids, len(own))))
+
+    def _ids_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of known pieces one after another, how many each has)."""
+        which = np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
+        sizes = self.at[which + 1] - self.at[which]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.at[which] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_piece:
@@ -112,11 +133,7 @@ class Encoder:
         self._learn(set().union(*(p[1:] for p in pieces)))
         heads, out = self._whole([p[0] for p in pieces]), []
         for head, rest in zip(heads, pieces, strict=True):
-            which = np.fromiter(map(self.place.__getitem__, rest[1:]), np.int64, len(rest) - 1)
-            sizes = self.at[which + 1] - self.at[which]
-            ends = np.cumsum(sizes)
-            where = np.repeat(self.at[which] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-            out.append(np.concatenate([head, self.ids[where]]))
+            out.append(np.concatenate([head, self._ids_of(rest[1:])[0]]))
         return out
 
 
