@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import run_folder
+from ..sources.corpus import clean_train
 from ..sources.current import CurrentTable
 from .context import Corpus
 from .preparation import INGEST_TRAIN_SQL
@@ -76,6 +77,51 @@ def apply_label_updates(spark: SparkSession, folder: str) -> DataFrame:
     return update_labels(f"{run_folder(spark, 'labels')}/current", c.train, c.tables.label_updates)
 
 
+RUN_LABEL_SCHEMA = "id bigint, label int, updated_at timestamp, run int"
+
+
+class RunLabels:
+    """Current labels that stay between runs, each with the run that brought its verdict (0: none did).
+
+    Deliveries may come late or twice: the latest verdict holds whichever run
+    brings it, one that retracts a label keeps older ones from restoring it, and
+    only buckets that a delivery changes are written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = CurrentTable(spark, path, RUN_LABEL_SCHEMA, verdict_order())
+
+    def start(self, base: DataFrame) -> int:
+        """Begin with labels (id, label) that no verdict has judged."""
+        return self.table.merge(base.select("id", "label", F.lit(None).cast("timestamp").alias("updated_at"), F.lit(0).alias("run")))
+
+    def merge(self, verdicts: DataFrame, run: int) -> int:
+        """Bring in verdicts (id, label, updated_at); returns how many buckets changed."""
+        return self.table.merge(verdicts.select("id", "label", "updated_at", F.lit(run).alias("run")))
+
+    def read(self) -> DataFrame:
+        return self.table.read().filter(F.col("label").isNotNull())
+
+
+def training_set_before(articles: DataFrame, updates: DataFrame, start) -> DataFrame:
+    """(id, text, label, fetched_at) as the training set stood at a moment: what arrived later does not exist."""
+    clean = clean_train(articles.filter(F.col("fetched_at") < start))[0]
+    labels = merge_labels(clean.select("id", "label"), final_verdicts(updates.filter(F.col("updated_at") < start)))
+    return clean.select("id", "text", "fetched_at").join(labels.select("id", "label"), "id").select("id", "text", "label", "fetched_at")
+
+
+def rebuild_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The training set of every earlier scoring run, as it stood when the run began; one table per run is written."""
+    c = Corpus(spark, folder)
+    root = run_folder(spark, "training_sets")
+    starts = c.tables.prior_predictions.groupBy("run").agg(F.min("scored_at").alias("start")).orderBy("run").collect()
+    schema = "run string, id bigint, text string, label int, fetched_at timestamp"
+    for i, r in enumerate(starts):
+        rows = training_set_before(c.tables.news_train, c.tables.label_updates, F.lit(r["start"]))
+        rows.select(F.lit(r["run"]).alias("run"), "*").write.parquet(f"{root}/{i}")
+    return spark.read.schema(schema).parquet(*(f"{root}/{i}" for i in range(len(starts)))) if starts else spark.createDataFrame([], schema)
+
+
 def annotator_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Per annotator: verdicts, ids judged, verdicts equal to the id's final label."""
     c = Corpus(spark, folder)

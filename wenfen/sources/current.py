@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from ..session import file_system
 
 
+#: Rows that one task writes into a bucket, on average.
+FILE_ROWS = 1_000_000
+
+
 class CurrentTable:
     """Current rows by `id`, of the given schema, under `path`.
 
@@ -73,7 +77,9 @@ class CurrentTable:
         if changed:
             target = f"{self.path}/merge={max(self._merges(), default=-1) + 1}"
             out = merged.filter(F.col("bucket").isin(changed)).drop("arriving")
-            out.repartition("bucket").write.partitionBy("bucket").parquet(target)
+            # a hash of its own deals the rows of a large bucket over several tasks
+            files = 1 + out.count() // (FILE_ROWS * len(changed))
+            out.repartition(F.col("bucket"), F.pmod(F.xxhash64(F.lit("file"), "id"), F.lit(files))).write.partitionBy("bucket").parquet(target)
         merged.unpersist()
         arriving.unpersist()
         return len(changed)
