@@ -40,7 +40,7 @@ SHARD_TOKENS = 4 << 20
 #: Text bytes of one range of documents, on average.
 RANGE_BYTES = 24 << 20
 #: Text bytes cut into words at once, but for longer texts.
-SLICE_BYTES = 256 << 10
+SLICE_BYTES = 1 << 20
 #: Words whose ids an encoder keeps, at most.
 KEPT_WORDS = 1 << 20
 #: Marks that often follow a word.
