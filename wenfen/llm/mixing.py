@@ -72,8 +72,8 @@ def mix_sources(
     sizes = {r["source"]: r["n"] for r in found}
     targets = share_out(sizes, weigh(list(sizes)))
     plan = docs.sparkSession.createDataFrame(
-        [(r["source"], r["n"], targets[r["source"]], 1 + r["rows"] // RANGE_ROWS) for r in found],
-        T.StructType().add("_source", "string").add("source_size", "long").add("target", "double").add("_ranges", "long"),
+        [(i, r["source"], r["n"], targets[r["source"]], 1 + r["rows"] // RANGE_ROWS) for i, r in enumerate(found)],
+        T.StructType().add("_number", "long").add("_source", "string").add("source_size", "long").add("target", "double").add("_ranges", "long"),
     )
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 24)
     keyed = (
@@ -82,21 +82,20 @@ def mix_sources(
         .withColumn("_tie", F.xxhash64("text"))
         .withColumn("_range", F.floor(F.col("_key") * F.col("_ranges") / F.lit(float(1 << 40))).cast("long"))
     )
-    ranges = keyed.groupBy("_source", "_range").agg(F.sum("size").alias("_n"))
-    before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select(
-        F.col("_source").alias("_s"), F.col("_range").alias("_r"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
-    )
-    within = Window.partitionBy("_source", "_range").orderBy("_key", "doc_id", "size", "_tie")
+    # sources go by number from here: joining on nullable names would shuffle all documents a second time
+    ranges = keyed.groupBy("_number", "_range").agg(F.sum("size").alias("_n"))
+    before = Window.partitionBy("_number").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("_number", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_number", "_range").orderBy("_key", "doc_id", "size", "_tie")
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)) + 1e-9)
     rest = F.col("target") - whole * F.col("source_size")
     middle = F.col("_before") + F.col("_upto") - F.col("size") / 2
     return (
         keyed.withColumn("_upto", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(ranges, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_range") == F.col("_r")))
+        .join(ranges, ["_number", "_range"])
         .withColumn("passes", (whole + (middle < rest).cast("int")).cast("int"))
         .withColumn("taken", F.col("size") * F.col("passes"))
-        .drop("_source", "_ranges", "_key", "_tie", "_range", "_upto", "_s", "_r", "_before")
+        .drop("_number", "_source", "_ranges", "_key", "_tie", "_range", "_upto", "_before")
     )
 
 
