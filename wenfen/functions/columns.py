@@ -58,8 +58,3 @@ def utc_hour_start(c) -> Column:
 
 def hours_between(later, earlier) -> Column:
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / MICROS_PER_HOUR
-
-
-def utf8_len(c) -> Column:
-    """Length in Unicode code points."""
-    return F.char_length(col(c))

@@ -105,14 +105,6 @@ def prepare(
     return tokens
 
 
-def is_han_char(token: str) -> bool:
-    return len(token) == 1 and HAN_CHAR_PATTERN.match(token) is not None
-
-
-def han_count(token: str) -> int:
-    return len(HAN_CHAR_PATTERN.findall(token))
-
-
 def shingle_text(text: str | None) -> str:
     """Text used for shingling: NFKC, lower-cased, every Unicode White_Space character removed."""
     return normalize(text).translate(_NO_WHITE_SPACE)

@@ -217,11 +217,6 @@ def lstm_grad(x, lengths, y, params, need_dx=False):
 # ------------------------------------------------------------------ shared
 
 
-def argmax_first(scores):
-    """Index of the highest score; ties go to the smallest index."""
-    return np.argmax(scores, axis=1)
-
-
 def init_textcnn(dim: int, filters: int, classes: int, seed: int, widths=WIDTHS) -> dict:
     rng = np.random.default_rng(seed)
     p = {}

@@ -42,14 +42,6 @@ class TextPrep:
             self._stop_bc if remove_stop else None,
         )(text)
 
-    def with_stopwords(self, stopwords: frozenset[str] | None) -> "TextPrep":
-        other = TextPrep.__new__(TextPrep)
-        other.spark, other.dictionary, other._dict_bc = self.spark, self.dictionary, self._dict_bc
-        other.stopwords = stopwords
-        other._stop_bc = self.spark.sparkContext.broadcast(stopwords) if stopwords else None
-        return other
-
-
 def _token_udf(dict_bc: Broadcast | None, stop_bc: Broadcast | None):
     @F.pandas_udf(ArrayType(StringType()))
     def prepare_tokens(texts: pd.Series) -> pd.Series:
@@ -65,18 +57,6 @@ def tokenize_column(text: str | Column) -> Column:
     return _token_udf(None, None)(text)
 
 
-def segment_column(tokens: str | Column, prep: TextPrep) -> Column:
-    """Segment the Han runs of an existing token array."""
-    bc = prep._dict_bc
-
-    @F.pandas_udf(ArrayType(StringType()))
-    def segment_tokens(arrays: pd.Series) -> pd.Series:
-        words, max_word = bc.value
-        return pd.Series([T.segment(a if a is not None else [], words, max_word) for a in arrays])
-
-    return segment_tokens(tokens)
-
-
 def remove_stopwords_column(tokens: str | Column, stopwords: frozenset[str]) -> Column:
     """Drop stop words, keeping order and repeats (built-in higher-order filter)."""
     words = F.array(*[F.lit(w) for w in sorted(stopwords)]) if stopwords else F.array().cast("array<string>")

@@ -90,10 +90,6 @@ class Scorer:
                 idx[r, p] = lookup.get(t, 1)
         return self.vectors.matrix[idx], lengths
 
-    def embed_ids(self, id_lists, lengths) -> np.ndarray:
-        idx = np.asarray([list(a) for a in id_lists], dtype=np.int64).reshape(len(id_lists), -1)
-        return self.vectors.matrix[idx]
-
     def logits(self, x, lengths) -> np.ndarray:
         if self.kind == "textcnn":
             return N.textcnn_logits(x, lengths, self.params, self.widths)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.prepare import TextPrep
 from ..sources import corpus, wordlists
@@ -78,13 +77,3 @@ class Corpus:
         from ..operators.evaluation import latest_predictions
 
         return latest_predictions(self.tables.prior_predictions, run)
-
-
-def held_out_flag(df: DataFrame) -> DataFrame:
-    from ..functions.columns import held_out
-
-    return df.withColumn("held_out", held_out("text"))
-
-
-def lit_int(v: int):
-    return F.lit(v).cast("int")

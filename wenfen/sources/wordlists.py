@@ -8,7 +8,6 @@ every token lookup on the executors is a hash-set probe instead of a join.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -63,10 +62,6 @@ def collect_words(df: DataFrame, column: str, limit: int = MAX_BROADCAST_WORDS)
     return frozenset(r[0] for r in df.select(column).collect())
 
 
-def broadcast_words(spark: SparkSession, words: frozenset[str]) -> Broadcast:
-    return spark.sparkContext.broadcast(words)
-
-
 def stop_words(spark: SparkSession, stop_lists_raw: DataFrame, lists) -> frozenset[str]:
     stop = load_stop_lists(stop_lists_raw).filter(F.col("list_name").isin(list(lists)))
     return collect_words(stop.select("token").distinct(), "token")
