@@ -43,9 +43,10 @@ def edited(rng: random.Random, text: str, n: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [near_dedup.BLOCK_SHINGLES, 500])
-def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "signatures"), [(near_dedup.BLOCK_SHINGLES, near_dedup.BLOCK_SIGNATURES), (500, 20)])
+def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, block, signatures):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(near_dedup, "BLOCK_SIGNATURES", signatures)
     rng = random.Random(5)
     base = [prose(rng, 120) for _ in range(8)]
     texts = ODD + base + [edited(rng, rng.choice(base), rng.randint(0, 6)) for _ in range(80)] + [base[0], "A b", None]
@@ -62,6 +63,25 @@ def test_near_duplicate_classes_equal_brute_force(spark, monkeypatch, block):
     assert all(r["kept"] == (i == r["component_id"]) for i, r in got.items())
 
 
+def test_texts_of_half_similar_pages_stay_where_they_are(spark, monkeypatch):
+    rng = random.Random(8)
+    frame = prose(rng, 200)
+    pages = [f"{frame} {prose(rng, 100)}" for _ in range(150)]  # two pages share half of their shingles
+    texts = [*pages, edited(rng, pages[0], 2)]
+    moved, place = [], near_dedup.in_blocks
+
+    def counted(members, weight, limit):
+        moved.append({r["node"] for r in members.select("node").collect()})
+        return place(members, weight, limit)
+
+    monkeypatch.setattr(near_dedup, "in_blocks", counted)
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    assert got == {i: i % 150 for i in range(151)}
+    signatures, whole_texts = moved
+    assert len(signatures) > 100
+    assert whole_texts == {0, 150}
+
+
 def test_one_of_each_class_stays(spark):
     text = prose(random.Random(1), 50)
     docs = table(spark, [text, text, None, None, "other words entirely here now"]).unionByName(table(spark, [text]))
