@@ -8,6 +8,9 @@ token per partition rather than per occurrence. The vocabulary is capped
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,37 +99,42 @@ def index_labels(labelled: DataFrame, class_names: DataFrame | None = None) -> D
     return out.select("label", "class_index", "name", F.col("n").cast("bigint").alias("n"))
 
 
+def term_counts(tokens: str | Column) -> Column:
+    """array<struct(token, tf)>: each distinct token of a document with its occurrences."""
+
+    @F.pandas_udf("array<struct<token: string, tf: bigint>>")
+    def count(arrays: pd.Series) -> pd.Series:
+        return pd.Series([[{"token": t, "tf": n} for t, n in Counter(a if a is not None else ()).items()] for a in arrays], dtype=object)
+
+    return count(tokens)
+
+
 def document_frequency(docs: DataFrame, tokens: str = "tokens", n_docs: int | None = None) -> DataFrame:
-    """(token, df, cf, idf) with idf = ln((1 + N) / (1 + df)) + 1, N counting empty documents."""
+    """(token, df, cf, idf) with idf = ln((1 + N) / (1 + df)) + 1, N counting empty documents.
+
+    Tokens are counted inside their documents first, so only partial counts by token are shuffled.
+    """
     n = docs.count() if n_docs is None else n_docs
-    per_doc = docs.select("id", F.explode(tokens).alias("token")).groupBy("id", "token").agg(
-        F.count(F.lit(1)).alias("tf")
-    )
-    stats = per_doc.groupBy("token").agg(
-        F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf")
-    )
-    return stats.select(
-        "token",
-        F.col("df").cast("bigint").alias("df"),
-        F.col("cf").cast("bigint").alias("cf"),
-        (F.log(F.lit(float(n + 1)) / (F.col("df") + 1)) + 1).alias("idf"),
-    )
+    stats = docs.select(F.inline(term_counts(tokens))).groupBy("token").agg(F.count("*").alias("df"), F.sum("tf").alias("cf"))
+    return stats.select("token", "df", "cf", (F.log(F.lit(float(n + 1)) / (F.col("df") + 1)) + 1).alias("idf"))
 
 
-def term_frequencies(docs: DataFrame, tokens: str = "tokens") -> DataFrame:
-    """(id, token, tf) per document."""
-    return docs.select("id", F.explode(tokens).alias("token")).groupBy("id", "token").agg(
-        F.count(F.lit(1)).alias("tf")
-    )
+def tfidf_vectors(docs: DataFrame, vocab: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """(id, token_id, weight): tf * idf over vocabulary tokens, L2-normalised per document.
 
+    The vocabulary (capped when it is built) is broadcast with its idf, so each
+    document is weighed where it lies and no document is shuffled.
+    """
+    idf = document_frequency(docs, tokens).join(vocab.select("token", "token_id"), "token")
+    known = docs.sparkSession.sparkContext.broadcast({r["token"]: (r["token_id"], r["idf"]) for r in idf.collect()})
 
-def tfidf_vectors(docs: DataFrame, vocab: DataFrame, tokens: str = "tokens") -> DataFrame:
-    """(id, token_id, weight): tf * idf over vocabulary tokens, L2-normalised per document."""
-    tf = term_frequencies(docs, tokens)
-    idf = document_frequency(docs, tokens).select("token", "idf")
-    v = vocab.select("token", "token_id")
-    w = tf.join(v, "token").join(idf, "token").select("id", "token_id", (F.col("tf") * F.col("idf")).alias("w"))
-    norm = Window.partitionBy("id")
-    return w.select(
-        "id", "token_id", (F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(norm))).alias("weight")
-    )
+    @F.pandas_udf("array<struct<token_id: int, weight: double>>")
+    def weigh(arrays: pd.Series) -> pd.Series:
+        words, out = known.value, []
+        for a in arrays:
+            found = [(words[t], n) for t, n in Counter(a if a is not None else ()).items() if t in words]
+            norm = math.sqrt(sum((n * idf) ** 2 for (_, idf), n in found))
+            out.append([{"token_id": i, "weight": n * idf / norm} for (i, idf), n in found])
+        return pd.Series(out, dtype=object)
+
+    return docs.select("id", F.inline(weigh(tokens)))
