@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 import regex
 
-from wenfen.operators.discovery import new_words
+from wenfen.operators.discovery import han_runs, new_words, string_counts
 from wenfen.plans.context import Corpus
 from wenfen.plans.preparation import discover_new_words
 from wenfen.sources.wordlists import clean_dictionary
@@ -68,3 +68,11 @@ def test_texts_without_han_give_no_words(spark):
     words = spark.createDataFrame([], "word string")
     for texts in ([], [(None,), ("",), ("abc 123",)]):
         assert new_words(spark.createDataFrame(texts, "text string"), words, 1).collect() == []
+
+
+def test_long_strings_are_counted_only_if_their_parts_are_frequent(spark):
+    # made up for the test: one common string, each time before three characters of its own
+    texts = [("甲乙丙" + "".join(chr(0x5000 + 3 * i + k) for k in range(3)),) for i in range(30)]
+    counts = string_counts(han_runs(spark.createDataFrame(texts, "text string")), 4, 20).collect()
+    assert {r["word"]: (r["n"], r["docs"]) for r in counts if len(r["word"]) > 1} == dict.fromkeys(["甲乙", "乙丙", "甲乙丙"], (30, 30))
+    assert sum(r["n"] for r in counts if len(r["word"]) == 1) == 180
