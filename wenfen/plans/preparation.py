@@ -14,7 +14,7 @@ from ..functions.columns import held_out
 from ..operators import prepare as P
 from ..operators import vocabulary as V
 from ..operators.discovery import new_words
-from ..session import run_folder
+from ..session import run_folder, stored
 from ..sources import corpus, wordlists
 from .context import Corpus
 
@@ -101,8 +101,10 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     c = Corpus(spark, folder)
-    docs = c.train_tokens().select("id", "text", "tokens")
-    return V.tfidf_vectors(docs.select("id", "tokens"), training_vocabulary(c))
+    # prepared once for document frequencies, vocabulary and weights
+    docs = stored(c.train_tokens().select("id", "tokens", held_out("text").alias("held_out")), "prepared_articles")
+    vocab = V.build_vocabulary(docs.filter("NOT held_out").select("tokens"), min_count=5, max_vocab=200_000)
+    return V.tfidf_vectors(docs.select("id", "tokens"), vocab)
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
