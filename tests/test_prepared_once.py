@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from wenfen.plans import preparation
+from wenfen.plans import preparation, profiling
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +19,7 @@ def articles(spark, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize("job", [preparation.tfidf_vectors])
+@pytest.mark.parametrize("job", [preparation.tfidf_vectors, profiling.top_terms_by_class])
 def test_result_reads_prepared_articles(spark, articles, job):
     result = job(spark, articles)
     assert result.count() > 0

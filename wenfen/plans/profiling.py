@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import feed_key, held_out, hours_between, is_blank, md5_prefix_hex, utc_day
 from ..operators import vocabulary as V
 from ..operators.ranking import rank_within_groups, top_k_salted
-from ..session import run_folder
+from ..session import run_folder, stored
 from ..sources import wordlists
 from .context import Corpus
 from .preparation import INGEST_TEST_SQL, INGEST_TRAIN_SQL, MAX_LEN, SQL_WS, training_vocabulary
@@ -238,10 +238,10 @@ def top_terms_by_class(spark: SparkSession, folder: str, k: int = 20) -> DataFra
     c = Corpus(spark, folder)
     docs = c.train_tokens().select("id", "label", "tokens")
     n_docs = docs.count()
-    tf_doc = docs.select("id", "label", F.explode("tokens").alias("token")).filter(F.char_length("token") > 1)
-    per_doc = tf_doc.groupBy("id", "label", "token").agg(F.count(F.lit(1)).alias("tf"))
-    df_ = per_doc.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    tf = per_doc.groupBy("label", "token").agg(F.sum("tf").alias("tf"))
+    # terms are counted inside their articles, so only partial counts by topic and term are shuffled
+    terms = docs.select("label", F.inline(V.term_counts("tokens"))).filter(F.char_length("token") > 1)
+    tf = stored(terms.groupBy("label", "token").agg(F.count("*").alias("docs"), F.sum("tf").alias("tf")), "topic_terms")
+    df_ = tf.groupBy("token").agg(F.sum("docs").alias("df"))
     scored = tf.join(df_, "token").select(
         "label", "token", (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("score")
     )
