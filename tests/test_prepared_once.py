@@ -19,7 +19,7 @@ def articles(spark, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize("job", [preparation.tfidf_vectors, profiling.top_terms_by_class])
+@pytest.mark.parametrize("job", [preparation.tfidf_vectors, profiling.top_terms_by_class, profiling.stopword_coverage])
 def test_result_reads_prepared_articles(spark, articles, job):
     result = job(spark, articles)
     assert result.count() > 0

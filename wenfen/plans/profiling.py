@@ -154,7 +154,7 @@ def segmented_counts(c: Corpus) -> DataFrame:
 
 def stopword_coverage(spark: SparkSession, folder: str) -> DataFrame:
     c = Corpus(spark, folder)
-    counts = segmented_counts(c)
+    counts = stored(segmented_counts(c), "token_counts")  # read for the total and for each list
     stop = c.stop_lists
     union = stop.filter(F.col("list_name").isin(list(wordlists.TRAINING_LISTS))).select(
         F.lit("union").alias("list_name"), "token"
