@@ -11,6 +11,7 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,6 +181,24 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
         start += len(ids)
 
 
+def test_encoder_asks_for_each_word_once_and_forgets_the_latest(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    monkeypatch.setattr(token_files, "KEPT_WORDS", 40)
+    looked_up = []
+    monkeypatch.setattr(encoder, "_learn", lambda pieces, learn=encoder._learn: (looked_up.append(pieces), learn(pieces)))
+    rng = random.Random(8)
+    for _ in range(5):
+        # made-up words; the last text has a space before white space
+        texts = [" ".join(rng.choices(["one", "two,", "d\u00e9j\u00e0", "x1", "\u5b57", prose(rng, 1)], k=50)) for _ in range(20)] + ["a \n b \x85c  d "]
+        want = [e.ids for e in encoder.model.encode_batch(texts, add_special_tokens=False)]
+        for some, ids in ((texts[:-1], want[:-1]), (texts, want)):
+            assert [x.tolist() for x in encoder.encode(pa.array(some))] == ids
+    assert all(len(pieces) == len(set(pieces)) for pieces in looked_up)
+    assert len(encoder.place) < 40 + max(map(len, looked_up))
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 5000])
 def test_wavelet_matrix_answers_like_the_sequence(n):
     tokens = np.random.default_rng(n).integers(0, 40, n).astype(np.uint16)

@@ -21,9 +21,11 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import zstandard
 from pyspark import TaskContext
@@ -40,11 +42,15 @@ SHARD_TOKENS = 4 << 20
 #: Text bytes of one range of documents, on average.
 RANGE_BYTES = 24 << 20
 #: Text bytes cut into words at once, but for longer texts.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 #: Words whose ids an encoder keeps, at most.
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 19
+#: A space as byte-level vocabularies write it.
+SPACE = "\u0120"
 #: Marks that often follow a word.
 MARKS = ",."
+#: A space before white space or the end of a text.
+BLANK_AFTER_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
 
 
 class Encoder:
@@ -56,6 +62,7 @@ class Encoder:
     """
 
     def __init__(self, model: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(model)
@@ -63,7 +70,8 @@ class Encoder:
         spec = json.loads(model)
         split = spec.get("pre_tokenizer") or {}
         self.by_piece = (
-            split.get("type") == "ByteLevel"
+            spec["model"].get("type") == "BPE"
+            and split.get("type") == "ByteLevel"
             and split.get("use_regex", True)
             and not split.get("add_prefix_space")
             and not spec.get("normalizer")
@@ -71,7 +79,7 @@ class Encoder:
         if self.by_piece:
             vocabulary = self.model.get_vocab()
             self.leads = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-            self.leads[[i for t, i in vocabulary.items() if t[0] == "\u0120"]] = True
+            self.leads[[i for t, i in vocabulary.items() if t[0] == SPACE]] = True
             self.marks = self._whole(list(MARKS))
         self.place: dict[str, int] = {}
         self.ids, self.at = np.zeros(1 << 16, dtype=np.uint32), np.zeros(1 << 16, dtype=np.int64)
@@ -92,14 +100,19 @@ class Encoder:
         self.ids[used : self.at[end]] = ids
         self.place.update(zip(pieces, range(known, end), strict=True))
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, pieces: list[str]) -> None:
         """Keep the ids of new pieces, each encoded with the space before it."""
-        new = pieces.difference(self.place)
+        new = {p for p in pieces if p not in self.place}
         if not new:
             return
         # letters and a mark after them are encoded apart, so a word is learned once with or without the mark
         marked = [p for p in new if p[-1:] in MARKS and p[:-1].isalpha()]
-        words = new.difference(marked).union(p[:-1] for p in marked).difference(self.place)
+        words = new.difference(marked).union(p[:-1] for p in marked if p[:-1] not in self.place)
+        # letters are one word to the model, which needs no offsets and cuts then
+        letters = [p for p in words if p.isascii() and p.isalpha()]
+        found = [[t.id for t in self.model.model.tokenize(SPACE + p)] for p in letters]
+        self._add(letters, np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.uint32))
+        words.difference_update(letters)
         # pieces without inner spaces share texts: exactly their first tokens begin with a space
         plain, rest = [p for p in words if " " not in p], [p for p in words if " " in p]
         flat = np.concatenate([*self._whole([" " + " ".join(plain[i : i + 1000]) for i in range(0, len(plain), 1000)]), np.zeros(0, dtype=np.uint32)])
@@ -113,28 +126,36 @@ class Encoder:
                 stems, sizes = self._ids_of([p[:-1] for p in own])
                 self._add(own, sizes + len(ids), np.insert(stems, np.repeat(np.cumsum(sizes), len(ids)), np.tile(ids, len(own))))
 
-    def _ids_of(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of known pieces one after another, how many each has)."""
+    def _ids_of(self, pieces: list[str], order: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of known pieces one after another, how many each has), the pieces taken in the given order."""
         which = np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
-        sizes = self.at[which + 1] - self.at[which]
+        first = self.at[which]
+        first, sizes = first[order], (self.at[which + 1] - first)[order]
         ends = np.cumsum(sizes)
-        return self.ids[np.repeat(self.at[which] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+        return self.ids[np.repeat(first - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if not self.by_piece:
-            return self._whole(texts)
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; the array holds no nulls."""
+        if not self.by_piece or not len(texts):
+            return self._whole(texts.to_pylist())
         if len(self.place) > KEPT_WORDS:
             self._forget()
-        pieces = []
-        for t in texts:
-            cut = t.split(" ")
-            # a space before white space is no cut
-            pieces.append(re.split(r" (?=\S)", t) if "" in cut[1:] or re.search(r" \s", t) else cut)
-        self._learn(set().union(*(p[1:] for p in pieces)))
-        heads, out = self._whole([p[0] for p in pieces]), []
-        for head, rest in zip(heads, pieces, strict=True):
-            out.append(np.concatenate([head, self._ids_of(rest[1:])[0]]))
-        return out
+        cut = cut_at_spaces(texts)
+        heads = self._whole(pc.list_element(cut, 0).to_pylist())
+        # each different piece is looked up once for all its places
+        kinds = pc.list_flatten(pc.list_slice(cut, 1)).dictionary_encode()
+        pieces = kinds.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(pieces)
+        ids, sizes = self._ids_of(pieces, kinds.indices.to_numpy())
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(pc.list_value_length(cut).to_numpy() - 1)]
+        return [np.concatenate([head, own]) for head, own in zip(heads, np.split(ids, ends[:-1]), strict=True)]
+
+
+def cut_at_spaces(texts: pa.Array) -> pa.Array:
+    """The pieces of each text: it is cut at every space with a visible character after it."""
+    if not pc.any(pc.match_substring_regex(texts, BLANK_AFTER_SPACE)).as_py():
+        return pc.split_pattern(texts, " ")
+    return pa.array([re.split(r" (?=\S)", t) for t in texts.to_pylist()], pa.list_(pa.string()))
 
 
 @lru_cache(maxsize=1)
@@ -224,7 +245,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             for lo, _, ends in words.text_slices(batch.column(1), SLICE_BYTES):
                 some = batch.slice(lo, len(ends) - 1)
                 ids += some.column(0).fill_null(NO_ID).to_pylist()
-                held += [np.append(x, np.uint32(end_id)) for x in encoder.encode(some.column(1).to_pylist())]
+                held += [np.append(x, np.uint32(end_id)) for x in encoder.encode(some.column(1))]
                 full += sum(map(len, held[-len(some) :]))
                 if full >= SHARD_TOKENS:
                     yield flush()

@@ -27,9 +27,10 @@ class WaveletMatrix:
     def build(cls, tokens: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
         for k in reversed(range(bits)):
-            ones = (tokens >> k) & 1 > 0
+            ones = ((tokens >> k) & 1).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
-            tokens = np.concatenate([tokens[~ones], tokens[ones]])
+            # places are found without a branch for each bit, unlike by a mask
+            tokens = np.concatenate([tokens[np.flatnonzero(~ones)], tokens[np.flatnonzero(ones)]])
         return cls.of_planes(len(tokens), planes)
 
     @classmethod
