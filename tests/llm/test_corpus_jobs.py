@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 from hashlib import sha256
 
@@ -164,6 +165,24 @@ def test_language_holds_on_documents_left_out(spark, sf001):
     assert [r["lang_pred"] == "und" for r in sorted(odd, key=lambda r: r["doc_id"])] == [True, True, True, False]
 
 
+def test_token_files_are_filled_in_bounded_memory():
+    class OneTokenAByte:
+        def encode(self, texts):
+            return [np.full(len(t), 7, np.uint32) for t in texts.to_pylist()]
+
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(3500), "text": ["x" * 999] * 3500})
+    tracemalloc.start()
+    try:
+        sizes = []
+        for ids, counts, tokens in token_files.filled_shards(iter([batch]), OneTokenAByte(), 2, np.uint16):
+            assert len(ids) == len(counts) and counts.sum() == len(tokens)
+            sizes.append(len(WaveletMatrix.build(tokens, 16).planes[0]) * 8)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) == 3500 * 1000 and peak < 60 << 20, (sizes, peak >> 20)
+
+
 def test_token_files_round_trip(spark, tmp_path, monkeypatch):
     from tokenizers import Tokenizer
 

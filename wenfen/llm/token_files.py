@@ -38,11 +38,12 @@ from .wavelet import WaveletMatrix
 
 MAGIC = b"WVLTOKS1"
 NO_ID = -(1 << 63)
-SHARD_TOKENS = 4 << 20
+#: Tokens of one file, about. Building its bit-planes takes some 20 bytes a token.
+SHARD_TOKENS = 1 << 20
 #: Text bytes of one range of documents, on average.
 RANGE_BYTES = 24 << 20
 #: Text bytes cut into words at once, but for longer texts.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Words whose ids an encoder keeps, at most.
 KEPT_WORDS = 1 << 19
 #: A space as byte-level vocabularies write it.
@@ -213,6 +214,25 @@ def read_shard(path: str) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     return np.frombuffer(blocks[1], "<i8"), np.frombuffer(blocks[2], "<i8"), WaveletMatrix.of_planes(int(length), planes)
 
 
+def filled_shards(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, kind: type) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(document ids, their token counts, their tokens) of each file's share of (doc_id, text) rows.
+
+    A worker holds one file's tokens and the words of one slice of text at a time.
+    """
+    ids, held, full = [], [], 0
+    for batch in batches:
+        for lo, _, ends in words.text_slices(batch.column(1), SLICE_BYTES):
+            some = batch.slice(lo, len(ends) - 1)
+            ids += some.column(0).fill_null(NO_ID).to_pylist()
+            held += [np.append(x, np.uint32(end_id)).astype(kind) for x in encoder.encode(some.column(1))]
+            full += sum(map(len, held[-len(some) :]))
+            if full >= SHARD_TOKENS:
+                yield np.array(ids), np.array([len(h) for h in held]), np.concatenate(held)
+                ids, held, full = [], [], 0
+    if held:
+        yield np.array(ids), np.array([len(h) for h in held]), np.concatenate(held)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2) -> DataFrame:
     """Encode `docs` (doc_id, text) into files below `folder`; returns their manifest.
 
@@ -231,27 +251,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     ranges = 1 + (own.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, shard, held, ids = encoder_of(model), TaskContext.get().partitionId(), 0, [], []
-
-        def flush() -> pa.RecordBatch:
-            tokens = np.concatenate(held).astype(np.uint16 if bits <= 16 else np.uint32)
+        part, kind = TaskContext.get().partitionId(), np.uint16 if bits <= 16 else np.uint32
+        for shard, (ids, counts, tokens) in enumerate(filled_shards(batches, encoder_of(model), end_id, kind)):
             path = f"{folder}/{part:06d}-{shard:05d}-{uuid.uuid4().hex}.tokens"
-            write_shard(path, np.array(ids), np.array([len(h) for h in held]), tokens, bits)
-            row = {"part": part, "shard": shard, "path": path, "documents": len(held), "tokens": len(tokens)}
-            return pa.RecordBatch.from_pylist([row])
-
-        full = 0
-        for batch in batches:
-            for lo, _, ends in words.text_slices(batch.column(1), SLICE_BYTES):
-                some = batch.slice(lo, len(ends) - 1)
-                ids += some.column(0).fill_null(NO_ID).to_pylist()
-                held += [np.append(x, np.uint32(end_id)) for x in encoder.encode(some.column(1))]
-                full += sum(map(len, held[-len(some) :]))
-                if full >= SHARD_TOKENS:
-                    yield flush()
-                    held, ids, full, shard = [], [], 0, shard + 1
-        if held:
-            yield flush()
+            write_shard(path, ids, counts, tokens, bits)
+            row = {"part": part, "shard": shard, "path": path, "documents": len(ids), "tokens": len(tokens)}
+            yield pa.RecordBatch.from_pylist([row])
 
     written = (
         own.repartitionByRange(int(ranges), "doc_id")
