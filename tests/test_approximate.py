@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -87,6 +89,34 @@ def test_similar_rows_fill_all_ranks(spark, equal):
     assert hits(got, keys, x, 3) >= 0.9
 
 
+def test_search_in_a_cell_needs_little_memory():
+    rng = np.random.default_rng(5)
+    queries = pd.DataFrame({"key": range(6000), "unit": list(rng.normal(size=(6000, 8)))})
+    refs = pd.DataFrame({"rkey": range(2000), "runit": list(rng.normal(size=(2000, 8)))})
+    tracemalloc.start()
+    try:
+        got = A._cell_knn(2)(None, queries, refs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    sims = np.stack(queries["unit"]) @ np.stack(refs["runit"]).T
+    sims[np.arange(2000), np.arange(2000)] = -np.inf
+    assert got["rid"].tolist() == np.argsort(-sims, axis=1)[:, :2].ravel().tolist()
+    assert peak < 60 << 20, peak >> 20
+
+
+@pytest.mark.parametrize("rows", [40, 4_000])
+def test_blocks_do_not_change_neighbours(spark, rows):
+    rng = np.random.default_rng(6)
+    df = spark.createDataFrame([(i, v.tolist(), i % 3 > 0) for i, v in enumerate(rng.normal(size=(600, 4)))], "key long, vector array<double>, asked boolean")
+    got = A.ivf_cosine_knn(df, 3, probes=1_000, block_rows=rows, asked="asked").toPandas().sort_values(["qid", "rank"])
+    x = np.array([r["vector"] for r in df.orderBy("key").collect()])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    sims = x @ x.T
+    np.fill_diagonal(sims, -np.inf)
+    assert got["rid"].tolist() == np.argsort(-sims, axis=1)[np.arange(600) % 3 > 0, :3].ravel().tolist()
+
+
 def test_few_rows_have_fewer_neighbours(spark):
     df = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, [0.0, 0.0])], "key long, vector array<double>")
     got = A.approx_neighbours(df, 3).orderBy("qid", "rank").collect()

@@ -22,7 +22,7 @@ from ..operators.evaluation import top_k_per_group
 from ..operators.ranking import rank_within_groups
 from ..session import stored
 from .context import Corpus
-from .vectors import document_vectors_frame, exact_cosine_knn
+from .vectors import SLICE_ROWS, document_vectors_frame, exact_cosine_knn
 
 HLL_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -78,19 +78,21 @@ def _cell_knn(k: int):
     def search(key, queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or refs.empty:
             return pd.DataFrame({"qid": [], "rid": [], "cosine": []})
+        refs = refs.sort_values("rkey")  # of equally similar rows the smallest key is kept
         q = np.stack(queries["unit"].to_numpy())
         r = np.stack(refs["runit"].to_numpy())
         qk = queries["key"].to_numpy()
         rk = refs["rkey"].to_numpy()
-        sims = q @ r.T
-        sims[qk[:, None] == rk[None, :]] = -np.inf
-        kk = min(k, sims.shape[1])
-        idx = np.argsort(-sims, axis=1, kind="stable")[:, :kk]
-        qi = np.repeat(np.arange(len(q)), kk)
-        rj = idx.ravel()
-        vals = sims[qi, rj]
+        kk = min(k, len(r))
+        found = []
+        for s in range(0, len(q), SLICE_ROWS):
+            sims = q[s : s + SLICE_ROWS] @ r.T
+            sims[qk[s : s + SLICE_ROWS, None] == rk[None, :]] = -np.inf
+            idx = np.argsort(-sims, axis=1, kind="stable")[:, :kk].copy()  # not a view that keeps the whole order
+            found.append((idx, np.take_along_axis(sims, idx, axis=1)))
+        rj, vals = (np.concatenate(part).ravel() for part in zip(*found, strict=True))
         ok = np.isfinite(vals)
-        return pd.DataFrame({"qid": qk[qi[ok]], "rid": rk[rj[ok]], "cosine": vals[ok]})
+        return pd.DataFrame({"qid": np.repeat(qk, kk)[ok], "rid": rk[rj[ok]], "cosine": vals[ok]})
 
     return search
 
@@ -122,23 +124,26 @@ def ivf_cosine_knn(
     def nearest_cells(units: pd.Series) -> pd.Series:
         c = bc.value
         x = np.stack(units.to_numpy()) if len(units) else np.zeros((0, c.shape[1]))
-        order = np.argsort(-(x @ c.T), axis=1, kind="stable")[:, :n_probe]
-        return pd.Series([list(map(int, row)) for row in order])
+        near = []
+        for s in range(0, len(x), SLICE_ROWS):
+            near += np.argsort(-(x[s : s + SLICE_ROWS] @ c.T), axis=1, kind="stable")[:, :n_probe].tolist()
+        return pd.Series(near, dtype=object)
 
     cells = unit.withColumn("cells", nearest_cells("unit")).checkpoint()
     home = cells.select("key", "unit", F.col("cells")[0].alias("cell"))
-    sizes = home.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("size") / F.lit(block_rows))).cast("long")
+    asking = cells.filter("asked").select("key", "unit", F.explode("cells").alias("cell"))
+    # a cell is asked by more rows than it holds, so both sides are cut into blocks by their own number
+    sizes = home.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("rblks"))
+    sizes = sizes.join(asking.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("qblks")), "cell")
     refs = (
         home.join(sizes, "cell")
-        .withColumn("rblk", F.pmod(F.xxhash64("key"), nb))
-        .withColumn("qblk", F.explode(F.sequence(F.lit(0).cast("long"), nb - 1)))
+        .withColumn("rblk", F.pmod(F.xxhash64("key"), "rblks"))
+        .withColumn("qblk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("qblks") - 1)))
     )
     probes_df = (
-        cells.filter("asked").select("key", "unit", F.explode("cells").alias("cell"))
-        .join(sizes, "cell")
-        .withColumn("qblk", F.pmod(F.xxhash64("key"), nb))
-        .withColumn("rblk", F.explode(F.sequence(F.lit(0).cast("long"), nb - 1)))
+        asking.join(sizes, "cell")
+        .withColumn("qblk", F.pmod(F.xxhash64("key"), "qblks"))
+        .withColumn("rblk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rblks") - 1)))
     )
     key_cols = ["cell", "qblk", "rblk"]
     found = (
